@@ -63,3 +63,19 @@ def round_even(c: Column, scale: int = 2) -> Column:
 def round_up(c: Column, scale: int = 2) -> Column:
     """Round half away from zero, as SQL ROUND does."""
     return F.round(c, scale)
+
+
+def sql_quotient(num: str, den: str, mode: str = "half_even") -> str:
+    """SQL text (DuckDB) of :func:`quotient`: num / den rounded to a whole number."""
+    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
+    r = f"((({n}) % ({d}) + ({d})) % ({d}))"
+    q = f"((({n}) - {r}) // ({d}))"
+    tie = f"{q} % 2 <> 0" if mode == "half_even" else f"{n} >= 0"
+    return f"(CASE WHEN {d} > 0 THEN {q} + CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {tie}) THEN 1 ELSE 0 END END)"
+
+
+def sql_ratio(num: str, den: str, scale: int = 2, mode: str = "half_even", precision: int = 38) -> str:
+    """SQL text (DuckDB) of :func:`ratio_round` for a positive divisor."""
+    n = f"CAST(CAST({num} AS DECIMAL(38,6)) * 1000000 AS HUGEINT) * {10 ** scale}"
+    d = f"CAST(CAST({den} AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+    return f"CAST(CAST({sql_quotient(n, d, mode)} AS DECIMAL(38,0)) / {10 ** scale} AS DECIMAL({precision},{scale}))"

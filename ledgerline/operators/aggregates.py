@@ -117,3 +117,52 @@ def light_daily_aggregates(lines: DataFrame, scores: DataFrame, now: datetime) -
         F.col("data_quality_score").cast("decimal(5,2)"),
         F.lit(now).cast("timestamp_ntz").alias("processed_at"),
         "run_date")
+
+
+def _process_sql() -> str:
+    from ledgerline.functions.rounding import sql_ratio
+    from ledgerline.operators.outliers import OUTLIERS_CTE
+    from ledgerline.operators.quality import QUALITY_REPORT_CTE
+    return f"""{OUTLIERS_CTE},
+{QUALITY_REPORT_CTE},
+days AS (SELECT *, CAST(transaction_date AS DATE) AS d FROM normal),
+ranked AS (
+  SELECT bank_id, d, amount, row_number() OVER (PARTITION BY bank_id, d ORDER BY amount) AS rn,
+         count(*) OVER (PARTITION BY bank_id, d) AS n FROM days),
+med AS (
+  SELECT bank_id, d, CAST(CASE WHEN count(*) = 2 THEN CAST(sum(amount) * 0.5 AS DECIMAL(18,3))
+                              ELSE CAST(sum(amount) AS DECIMAL(18,3)) END AS DECIMAL(18,3)) AS median
+  FROM ranked WHERE rn IN ((n + 1) // 2, n // 2 + 1) GROUP BY bank_id, d),
+types AS (
+  SELECT bank_id, d, map_from_entries(list((transaction_type, c) ORDER BY transaction_type)) AS breakdown
+  FROM (SELECT bank_id, d, transaction_type, count(*) AS c FROM days GROUP BY ALL) GROUP BY bank_id, d),
+base AS (
+  SELECT bank_id, d, sum(amount) AS vol, count(*) AS cnt, stddev_samp(CAST(amount AS DOUBLE)) AS sd,
+         min(amount) AS mn, max(amount) AS mx, count(DISTINCT customer_id) AS cust,
+         count(DISTINCT transaction_id) AS ids
+  FROM days GROUP BY bank_id, d)
+SELECT b.bank_id, b.d AS transaction_date, CAST(b.vol AS DECIMAL(20,2)) AS total_volume,
+       CAST(b.cnt AS BIGINT) AS transaction_count,
+       {sql_ratio("b.vol", "b.cnt", 2, "half_even", 12)} AS avg_transaction_value,
+       round_even(coalesce(b.sd, 0.0), 2) AS std_transaction_value,
+       CAST(round_even(m.median, 2) AS DECIMAL(12,2)) AS median_transaction_value,
+       CAST(b.mn AS DECIMAL(12,2)) AS min_transaction_value, CAST(b.mx AS DECIMAL(12,2)) AS max_transaction_value,
+       CAST(b.cust AS BIGINT) AS unique_customers, CAST(b.ids AS BIGINT) AS unique_transaction_ids,
+       t.breakdown AS transaction_type_breakdown,
+       {sql_ratio("b.cnt", "b.cust", 2, "half_even", 10)} AS avg_transactions_per_customer,
+       {sql_ratio("b.vol", "b.cust", 2, "half_even", 14)} AS avg_value_per_customer,
+       (SELECT quality_score FROM report) AS data_quality_score,
+       TIMESTAMP '2025-07-15 00:00:00' AS processed_at
+FROM base b JOIN med m USING (bank_id, d) JOIN types t USING (bank_id, d)"""
+
+
+def _type_breakdown_sql() -> str:
+    from ledgerline.operators.outliers import OUTLIERS_CTE
+    return f"""{OUTLIERS_CTE}
+SELECT bank_id, CAST(transaction_date AS DATE) AS transaction_date, transaction_type,
+       CAST(count(*) AS BIGINT) AS transaction_count, CAST(sum(amount) AS DECIMAL(20,2)) AS total_volume
+FROM normal GROUP BY ALL"""
+
+
+PROCESS_TRANSACTIONS_SQL = _process_sql()
+TYPE_BREAKDOWN_SQL = _type_breakdown_sql()

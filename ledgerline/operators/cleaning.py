@@ -119,3 +119,59 @@ def deduplicate(clean: DataFrame, key=DEDUP_KEY) -> DataFrame:
     kept = clean.groupBy(*key).agg(F.min(F.struct(*order_first)).alias("_kept"))
     return kept.select(*[F.col(f"_kept.{c}").alias(c) if c not in key else F.col(c)
                          for c in clean.columns])
+
+
+# DuckDB statement of the cleaning rules, for testing against an independent engine.
+_TRIM = r"regexp_replace({c}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')"
+_PARSED = f"""
+parsed AS (
+  SELECT *,
+    {_TRIM.format(c="transaction_id")} AS _tid,
+    {_TRIM.format(c="bank_id")} AS _bid,
+    {_TRIM.format(c="customer_id")} AS _cid,
+    CASE WHEN regexp_full_match({_TRIM.format(c="amount")}, '-?[0-9]+(\\.[0-9]+)?')
+         THEN TRY_CAST({_TRIM.format(c="amount")} AS DECIMAL(38,10)) END AS _amt,
+    CASE WHEN regexp_full_match(transaction_date,
+              '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
+         THEN coalesce(try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S'),
+                       try_strptime(transaction_date, '%Y-%m-%d')) END AS _ts
+  FROM raw_transactions),
+tagged AS (
+  SELECT *, CASE
+    WHEN bank_id IS NULL OR customer_id IS NULL OR amount IS NULL THEN 'null_field'
+    WHEN _amt IS NULL THEN 'bad_amount'
+    WHEN _amt <= 0 OR _amt > 1000000 THEN 'amount_out_of_range'
+    WHEN _ts IS NULL THEN 'bad_date'
+    WHEN _ts > TIMESTAMP '2025-07-15 00:00:00' THEN 'future_date'
+    WHEN _bid = '' OR _cid = '' THEN 'blank_id'
+  END AS reason FROM parsed),
+clean AS (
+  SELECT _tid AS transaction_id, _bid AS bank_id, _cid AS customer_id,
+    CASE WHEN transaction_type IN ('TRANSFER', 'DEPOSIT', 'WITHDRAWAL', 'PAYMENT')
+         THEN transaction_type ELSE 'UNKNOWN' END AS transaction_type,
+    CAST(round_even(_amt, 2) AS DECIMAL(15,2)) AS amount, _ts AS transaction_date,
+    coalesce(description, 'No description') AS description, source_file
+  FROM tagged WHERE reason IS NULL)"""
+
+CLEAN_TRANSACTIONS_SQL = f"WITH {_PARSED}\nSELECT * FROM clean"
+
+REJECTED_TRANSACTIONS_SQL = f"""WITH {_PARSED}
+SELECT transaction_id, bank_id, customer_id, transaction_type, amount, transaction_date, description,
+       created_at, source_file, reason
+FROM tagged WHERE reason IS NOT NULL"""
+
+# The deduplicated rows, as a CTE other statements build on.
+DEDUPLICATED_CTE = f"""{_PARSED},
+deduplicated AS (
+  SELECT transaction_id, bank_id, customer_id, transaction_type, amount, transaction_date, description,
+         source_file FROM (
+    SELECT *, row_number() OVER (PARTITION BY bank_id, customer_id, amount, transaction_date
+                                 ORDER BY transaction_id, source_file) AS _rn FROM clean)
+  WHERE _rn = 1)"""
+
+DEDUPLICATE_TRANSACTIONS_SQL = f"WITH {DEDUPLICATED_CTE}\nSELECT * FROM deduplicated"
+
+NULL_PROFILE_SQL = """SELECT count(*) FILTER (WHERE bank_id IS NULL) AS bank_id_nulls,
+       count(*) FILTER (WHERE customer_id IS NULL) AS customer_id_nulls,
+       count(*) FILTER (WHERE amount IS NULL) AS amount_nulls
+FROM raw_transactions"""

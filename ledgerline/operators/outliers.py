@@ -39,3 +39,23 @@ def split_outliers(rows: DataFrame, now: datetime,
                 .withColumn("anomaly_type", F.lit("statistical_outlier"))
                 .withColumn("detected_at", F.lit(now).cast("timestamp_ntz")))
     return normal, outliers
+
+
+# DuckDB statement of the outlier rule over the deduplicated rows, for testing.
+def _outlier_sql() -> str:
+    from ledgerline.operators.cleaning import DEDUPLICATED_CTE
+    return f"""WITH {DEDUPLICATED_CTE},
+stats AS (SELECT bank_id, avg(CAST(amount AS DOUBLE)) AS m, stddev_samp(CAST(amount AS DOUBLE)) AS sd
+          FROM deduplicated GROUP BY bank_id),
+scored AS (
+  SELECT d.*, CASE WHEN s.sd IS NULL OR s.sd = 0 THEN 0.0
+                   ELSE abs(CAST(d.amount AS DOUBLE) - s.m) / s.sd END AS amount_zscore
+  FROM deduplicated d JOIN stats s USING (bank_id)),
+outliers AS (
+  SELECT *, 'statistical_outlier' AS anomaly_type, TIMESTAMP '2025-07-15 00:00:00' AS detected_at
+  FROM scored WHERE amount_zscore > 3.0),
+normal AS (SELECT * EXCLUDE (amount_zscore) FROM scored WHERE amount_zscore <= 3.0)"""
+
+
+OUTLIERS_CTE = _outlier_sql()
+AMOUNT_OUTLIERS_SQL = f"{OUTLIERS_CTE}\nSELECT * FROM outliers"

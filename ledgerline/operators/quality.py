@@ -106,3 +106,68 @@ def strict_date_failures(raw: DataFrame) -> DataFrame:
     bad_tx = F.col("transaction_date").isNotNull() & parse_timestamp(F.col("transaction_date")).isNull()
     bad_created = F.col("created_at").isNotNull() & parse_timestamp(F.col("created_at")).isNull()
     return raw.where(bad_tx | bad_created)
+
+
+def _report_cte() -> str:
+    from ledgerline.functions.rounding import sql_ratio
+    level = ("CASE WHEN s >= 95 THEN 'EXCELLENT' WHEN s >= 85 THEN 'GOOD' WHEN s >= 75 THEN 'ACCEPTABLE' "
+             "ELSE 'POOR' END")
+    return f"""counts AS (
+  SELECT count(*) AS total_records,
+         sum((transaction_id IS NULL)::INT + (bank_id IS NULL)::INT + (customer_id IS NULL)::INT
+             + (amount IS NULL)::INT + (transaction_date IS NULL)::INT) AS null_records,
+         count(*) FILTER (WHERE amount IS NULL OR NOT regexp_full_match(
+             regexp_replace(amount, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'),
+             '-?[0-9]+(\\.[0-9]+)?')) AS invalid_amounts
+  FROM raw_transactions),
+dups AS (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT bank_id, customer_id, amount, transaction_date
+                                                  FROM raw_transactions)) AS duplicate_records FROM raw_transactions),
+valid AS (SELECT (SELECT count(*) FROM normal) AS valid_records, (SELECT count(*) FROM outliers) AS anomaly_count),
+report AS (
+  SELECT CAST(total_records AS BIGINT) AS total_records, CAST(valid_records AS BIGINT) AS valid_records,
+         CAST(coalesce(null_records, 0) AS BIGINT) AS null_records,
+         CAST(invalid_amounts AS BIGINT) AS invalid_amounts, CAST(duplicate_records AS BIGINT) AS duplicate_records,
+         coalesce({sql_ratio("valid_records * 100", "total_records", 2, "half_even", 5)},
+                  CAST(0 AS DECIMAL(5,2))) AS quality_score,
+         {level.replace("s >=", "coalesce(valid_records * 100.0 / nullif(total_records, 0), 0) >=")} AS quality_level,
+         CAST(anomaly_count AS BIGINT) AS anomaly_count,
+         TIMESTAMP '2025-07-15 00:00:00' AS processing_timestamp
+  FROM counts, dups, valid)"""
+
+
+QUALITY_REPORT_CTE = _report_cte()
+
+
+def _report_sql() -> str:
+    from ledgerline.operators.outliers import OUTLIERS_CTE
+    return f"{OUTLIERS_CTE},\n{QUALITY_REPORT_CTE}\nSELECT * FROM report"
+
+
+def _file_scores_sql() -> str:
+    from ledgerline.functions.rounding import sql_ratio
+    return f"""WITH lines AS (
+  SELECT source_file,
+    CASE WHEN regexp_full_match(regexp_replace(amount, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'),
+                                '-?[0-9]+(\\.[0-9]+)?')
+         THEN TRY_CAST(regexp_replace(amount, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')
+                       AS DECIMAL(38,10)) END AS amt,
+    CASE WHEN regexp_full_match(transaction_date,
+              '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
+         THEN coalesce(try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S'),
+                       try_strptime(transaction_date, '%Y-%m-%d')) END AS ts,
+    bank_id, customer_id
+  FROM raw_transactions),
+files AS (
+  SELECT source_file, count(*) AS raw_rows,
+         count(*) FILTER (WHERE bank_id IS NOT NULL AND customer_id IS NOT NULL AND amt IS NOT NULL
+                          AND amt > 0 AND amt <= 1000000 AND ts IS NOT NULL) AS valid_rows
+  FROM lines GROUP BY source_file)
+SELECT source_file, CAST(regexp_extract(source_file, 'transactions_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})_', 1) AS DATE)
+         AS run_date,
+       CAST(raw_rows AS BIGINT) AS raw_rows, CAST(valid_rows AS BIGINT) AS valid_rows,
+       {sql_ratio("valid_rows * 100", "raw_rows", 2, "half_even", 5)} AS quality_score
+FROM files"""
+
+
+QUALITY_REPORT_SQL = _report_sql()
+FILE_QUALITY_SCORES_SQL = _file_scores_sql()
