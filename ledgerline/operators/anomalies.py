@@ -210,3 +210,113 @@ def recent_anomalies(stored: DataFrame, profiles: DataFrame, now: datetime, days
         "is_investigated", "detected_at",
         F.datediff(F.lit(now.date()), F.col("transaction_date")).cast("int").alias("days_since_occurrence")
     ).orderBy(F.col("detected_at").desc(), "id")
+
+
+# DuckDB statements of the anomaly tests at their default parameters, for testing.
+# Band edges are compared on exact sums there as well.
+def _anomaly_sql() -> dict[str, str]:
+    from ledgerline.functions.rounding import sql_ratio
+    dv = "CAST(total_volume AS DECIMAL(38,2))"
+    baseline = f"""
+  SELECT bank_id, count(*) AS n, sum({dv}) AS s, sum({dv} * {dv}) AS q,
+         avg(CAST(total_volume AS DOUBLE)) AS m, stddev_pop(CAST(total_volume AS DOUBLE)) AS sd
+  FROM daily_bank_aggregates GROUP BY bank_id"""
+    dev = f"(b.n * {dv} - b.s)"
+    spread = "(b.n * b.q - b.s * b.s)"
+    flags = f"""
+WITH f AS (
+  SELECT d.bank_id, d.transaction_date, d.total_volume,
+         avg(CAST(d.total_volume AS DOUBLE)) OVER w AS m, stddev_samp(CAST(d.total_volume AS DOUBLE)) OVER w AS sd,
+         count(*) OVER w AS n, sum({dv}) OVER w AS s, sum({dv} * {dv}) OVER w AS q
+  FROM daily_bank_aggregates d
+  WINDOW w AS (PARTITION BY bank_id ORDER BY transaction_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))"""
+    far = "(n > 1 AND (n * q - s * s) > 0 AND (n * {dv} - s) * (n * {dv} - s) * (n - 1) > {k2} * (n * q - s * s) * n)"
+    trailing = f"""
+  SELECT bank_id, transaction_date, total_volume,
+         count(*) OVER w AS n, sum({dv}) OVER w AS s, sum({dv} * {dv}) OVER w AS q
+  FROM daily_bank_aggregates
+  WINDOW w AS (PARTITION BY bank_id ORDER BY transaction_date
+               RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING)"""
+    z = "abs(CAST(total_volume AS DOUBLE) - CAST(s AS DOUBLE) / n) / (sqrt(CAST(n * q - s * s AS DOUBLE)) / n)"
+    return {
+        "rolling_anomalies": flags + f"""
+SELECT bank_id, transaction_date, total_volume, m AS volume_7day_avg, sd AS volume_7day_std,
+       CASE WHEN sd IS NULL THEN 0.0 WHEN sd = 0 THEN NULL ELSE abs(CAST(total_volume AS DOUBLE) - m) / sd END
+         AS z_score,
+       CASE WHEN {far.format(dv=dv, k2=6.25)} THEN 'High Anomaly'
+            WHEN {far.format(dv=dv, k2=2.25)} THEN 'Moderate Anomaly' ELSE 'Normal' END AS anomaly_status
+FROM f""",
+        "bank_two_sigma_flag": f"""
+WITH b AS ({baseline})
+SELECT d.bank_id, d.transaction_date, d.total_volume,
+       CASE WHEN {spread} > 0 AND {dev} * {dev} > 4 * {spread} THEN 'Anomaly' ELSE 'Normal' END AS flag
+FROM daily_bank_aggregates d JOIN b USING (bank_id)""",
+        "bank_anomaly_status": f"""
+WITH b AS ({baseline})
+SELECT d.bank_id, d.transaction_date,
+       CASE WHEN coalesce(b.sd, 0) = 0 THEN 0.0 ELSE abs(CAST(d.total_volume AS DOUBLE) - b.m) / b.sd END AS z_score,
+       CASE WHEN {spread} > 0 AND {dev} * {dev} > 6.25 * {spread} THEN 'High Anomaly'
+            WHEN {spread} > 0 AND {dev} * {dev} > 2.25 * {spread} THEN 'Moderate Anomaly' ELSE 'Normal' END
+         AS anomaly_status
+FROM daily_bank_aggregates d JOIN b USING (bank_id)""",
+        "system_volume_bands": """
+WITH p AS (
+  SELECT transaction_date, CAST(sum(total_volume) AS DECIMAL(30,2)) AS daily_volume,
+         CAST(count(DISTINCT bank_id) AS BIGINT) AS active_banks,
+         avg(CAST(avg_transaction_value AS DOUBLE)) AS avg_transaction_value
+  FROM daily_bank_aggregates WHERE transaction_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
+  GROUP BY transaction_date),
+w AS (
+  SELECT *, avg(CAST(daily_volume AS DOUBLE)) OVER f AS seven_day_avg,
+         stddev_pop(CAST(daily_volume AS DOUBLE)) OVER f AS seven_day_std,
+         count(*) OVER f AS n, sum(CAST(daily_volume AS DECIMAL(38,2))) OVER f AS s,
+         sum(CAST(daily_volume AS DECIMAL(38,2)) * CAST(daily_volume AS DECIMAL(38,2))) OVER f AS q
+  FROM p WINDOW f AS (ORDER BY transaction_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+e AS (SELECT *, n * daily_volume - s AS dd, n * q - s * s AS v FROM w)
+SELECT transaction_date, daily_volume, seven_day_avg, seven_day_std, active_banks, avg_transaction_value,
+       CASE WHEN v > 0 AND dd > 0 AND dd * dd > 4 * v THEN 'High Anomaly'
+            WHEN v > 0 AND dd < 0 AND dd * dd > 4 * v THEN 'Low Anomaly'
+            WHEN v > 0 AND dd > 0 AND dd * dd > v THEN 'Above Normal'
+            WHEN v > 0 AND dd < 0 AND dd * dd > v THEN 'Below Normal' ELSE 'Normal' END AS volume_status
+FROM e ORDER BY transaction_date DESC""",
+        "trailing_baseline_anomalies": f"""
+WITH t AS ({trailing}),
+f AS (SELECT *, CAST(round({z}, 4) AS DECIMAL(8,4)) AS zs FROM t
+      WHERE n >= 10 AND (n * q - s * s) > 0
+        AND (n * {dv} - s) * (n * {dv} - s) > 4 * (n * q - s * s))
+SELECT transaction_date, bank_id, 'statistical_outlier' AS anomaly_type,
+       CASE WHEN zs > 3 THEN 'CRITICAL' WHEN zs > 2.5 THEN 'HIGH' ELSE 'MEDIUM' END AS anomaly_severity,
+       CAST(total_volume AS DECIMAL(15,2)) AS actual_value,
+       CAST({sql_ratio("s", "n", 2, "half_up", 15)} - 2 * CAST(round(sqrt(CAST(n * q - s * s AS DOUBLE)) / n, 2)
+            AS DECIMAL(15,2)) AS DECIMAL(15,2)) AS expected_range_min,
+       CAST({sql_ratio("s", "n", 2, "half_up", 15)} + 2 * CAST(round(sqrt(CAST(n * q - s * s AS DOUBLE)) / n, 2)
+            AS DECIMAL(15,2)) AS DECIMAL(15,2)) AS expected_range_max,
+       zs AS z_score,
+       'Volume deviation of ' || CAST(CAST(round(zs, 2) AS DECIMAL(8,2)) AS VARCHAR)
+         || ' standard deviations from 30-day average' AS anomaly_description
+FROM f""",
+        "recent_anomalies": """
+SELECT a.id, a.transaction_date, p.bank_name, a.bank_id, a.anomaly_type, a.anomaly_severity, a.actual_value,
+       a.expected_range_min, a.expected_range_max, a.z_score, a.anomaly_description, a.is_investigated,
+       a.detected_at, CAST(DATE '2025-07-15' - a.transaction_date AS INT) AS days_since_occurrence
+FROM transaction_anomalies a JOIN bank_profiles p USING (bank_id)
+WHERE a.detected_at >= TIMESTAMP '2025-06-15 00:00:00'
+ORDER BY a.detected_at DESC, a.id""",
+        "anomaly_history_dedupe": """
+SELECT arg_min(id, (detected_at, id)) AS id, transaction_date, bank_id, anomaly_type,
+       arg_min(anomaly_severity, (detected_at, id)) AS anomaly_severity,
+       arg_min(actual_value, (detected_at, id)) AS actual_value,
+       arg_min(expected_range_min, (detected_at, id)) AS expected_range_min,
+       arg_min(expected_range_max, (detected_at, id)) AS expected_range_max,
+       arg_max(z_score, (detected_at, id)) AS z_score,
+       arg_max(anomaly_description, (detected_at, id)) AS anomaly_description,
+       arg_min(is_investigated, (detected_at, id)) AS is_investigated,
+       arg_min(investigation_notes, (detected_at, id)) AS investigation_notes,
+       arg_min(resolved_at, (detected_at, id)) AS resolved_at,
+       arg_max(detected_at, (detected_at, id)) AS detected_at,
+       CAST(count(*) AS BIGINT) AS records
+FROM transaction_anomalies GROUP BY transaction_date, bank_id, anomaly_type""",
+    }
+
+
+ANOMALY_SQL = _anomaly_sql()

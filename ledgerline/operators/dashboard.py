@@ -208,3 +208,99 @@ def weekly_patterns(daily: DataFrame) -> DataFrame:
     agg = daily.groupBy(cal.day_name(d).alias("day_name"), cal.monday_day_of_week(d).alias("day_of_week"),
                         cal.is_weekend(d).alias("is_weekend")).agg(*[a for aggs, _ in parts for a in aggs])
     return agg.select("day_name", "day_of_week", "is_weekend", *[m for _, m in parts])
+
+
+# DuckDB statements of the dashboard datasets, for testing.
+def _dashboard_sql() -> dict[str, str]:
+    from ledgerline.functions.rounding import sql_ratio
+    calendar = """CAST(isodow({d}) AS INT) AS day_of_week, strftime({d}, '%A') AS day_name,
+       CAST(month({d}) AS INT) AS month, strftime({d}, '%B') AS month_name, 'Q' || quarter({d}) AS quarter,
+       CAST(year({d}) AS INT) AS year, CAST(weekofyear({d}) AS INT) AS week_number, isodow({d}) >= 6 AS is_weekend"""
+    shares = """
+  CASE WHEN contains(p.bank_name, 'Digital') THEN {dg} WHEN contains(p.bank_name, 'Heritage') THEN {hg}
+       ELSE {df} END"""
+
+    def split(vol: str) -> str:
+        cols = []
+        for i, name in enumerate(TYPE_VOLUME_COLUMNS):
+            share = shares.format(dg=TYPE_SHARES[0][1][i] / 100, hg=TYPE_SHARES[1][1][i] / 100,
+                                  df=DEFAULT_TYPE_SHARES[i] / 100)
+            cols.append(f"CAST(round_even({vol} * CAST({share} AS DECIMAL(4,2)), 2) AS DECIMAL(20,2)) AS {name}")
+        return ",\n       ".join(cols)
+
+    segment = """CASE WHEN r.size_multiplier > 1.5 THEN 'Large' WHEN r.size_multiplier > 1.0 THEN 'Medium'
+            WHEN r.size_multiplier IS NOT NULL THEN 'Small' END"""
+    fact = f"""
+SELECT d.transaction_date, d.bank_id, p.bank_name, d.total_volume, d.transaction_count,
+       coalesce({sql_ratio("d.total_volume", "d.transaction_count", 2, "half_even", 12)},
+                CAST(0 AS DECIMAL(12,2))) AS avg_transaction_value,
+       d.unique_customers,
+       coalesce({sql_ratio("d.total_volume", "d.unique_customers", 2, "half_even", 14)},
+                CAST(0 AS DECIMAL(14,2))) AS avg_value_per_customer,
+       CAST(round_even(d.data_quality_score, 1) AS DECIMAL(4,1)) AS data_quality_score,
+       {calendar.format(d="d.transaction_date")},
+       {split("d.total_volume")},
+       round_even(r.volatility * 100, 1) AS volatility_score,
+       {segment} AS market_segment
+FROM daily_bank_aggregates d LEFT JOIN bank_profiles p USING (bank_id) LEFT JOIN bank_parameters r USING (bank_id)"""
+    tiers = """
+WITH t AS (
+  SELECT bank_id, transaction_date, total_volume, unique_customers AS c,
+         CAST(floor(CAST(unique_customers AS DOUBLE) * 0.15) AS BIGINT) AS h,
+         CAST(floor(CAST(unique_customers AS DOUBLE) * 0.35) AS BIGINT) AS m
+  FROM daily_bank_aggregates)"""
+    tier_cols = ",\n       ".join(
+        [f"CAST(round_even(total_volume * {share}, 2) AS DECIMAL(20,2)) AS {name}_volume"
+         for share, name in zip(("0.6", "0.25", "0.15"), ("high_value", "medium_value", "regular_value"))]
+        + [f"CASE WHEN {n} IS NULL THEN NULL WHEN {n} = 0 THEN CAST(0 AS DECIMAL(20,2)) "
+           f"ELSE {sql_ratio(f'total_volume * {share}', n, 2, 'half_even', 20)} END AS {a}"
+           for share, n, a in zip(("0.6", "0.25", "0.15"), ("h", "m", "(c - h - m)"),
+                                  ("avg_high_value", "avg_medium_value", "avg_regular_value"))])
+    tiers_select = f"""
+SELECT bank_id, transaction_date, h AS high_value_customers, m AS medium_value_customers,
+       c - h - m AS regular_customers,
+       {tier_cols}
+FROM t"""
+    return {
+        "calendar_attributes": f"""
+SELECT transaction_date, {calendar.format(d="transaction_date")}
+FROM (SELECT DISTINCT transaction_date FROM daily_bank_aggregates)""",
+        "type_volume_split": f"""
+SELECT d.bank_id, d.transaction_date, {split("d.total_volume")}
+FROM daily_bank_aggregates d LEFT JOIN bank_profiles p USING (bank_id)""",
+        "market_segment": """
+SELECT bank_id, CASE WHEN size_multiplier > 1.5 THEN 'Large' WHEN size_multiplier > 1.0 THEN 'Medium'
+                     ELSE 'Small' END AS market_segment, round_even(volatility * 100, 1) AS volatility_score
+FROM bank_parameters""",
+        "dashboard_fact": fact,
+        "customer_tiers": tiers + tiers_select,
+        "bank_summary": f"""
+WITH f AS ({fact})
+SELECT bank_id, bank_name, market_segment, CAST(sum(total_volume) AS DECIMAL(30,2)) AS total_lifetime_volume,
+       CAST({sql_ratio("sum(total_volume)", "count(total_volume)", 2, "half_even", 30)} AS DOUBLE) AS avg_daily_volume,
+       round_even(stddev_samp(CAST(total_volume AS DOUBLE)), 2) AS volume_volatility,
+       CAST(sum(transaction_count) AS BIGINT) AS total_transactions,
+       CAST(sum(unique_customers) AS BIGINT) AS total_customers,
+       CAST({sql_ratio("sum(data_quality_score)", "count(data_quality_score)", 2, "half_even", 30)} AS DOUBLE)
+         AS avg_data_quality
+FROM f WHERE bank_name IS NOT NULL AND market_segment IS NOT NULL GROUP BY ALL""",
+        "monthly_trends": """
+SELECT CAST(year(transaction_date) AS INT) AS year, CAST(month(transaction_date) AS INT) AS month,
+       strftime(transaction_date, '%B') AS month_name, CAST(sum(total_volume) AS DECIMAL(30,2)) AS monthly_volume,
+       CAST(sum(transaction_count) AS BIGINT) AS monthly_transactions,
+       CAST(sum(unique_customers) AS BIGINT) AS monthly_customers,
+       CAST(count(DISTINCT bank_id) AS BIGINT) AS active_banks
+FROM daily_bank_aggregates GROUP BY ALL""",
+        "weekly_patterns": f"""
+SELECT strftime(transaction_date, '%A') AS day_name, CAST(isodow(transaction_date) AS INT) AS day_of_week,
+       isodow(transaction_date) >= 6 AS is_weekend,
+       CAST({sql_ratio("sum(total_volume)", "count(total_volume)", 2, "half_even", 30)} AS DOUBLE) AS avg_daily_volume,
+       CAST({sql_ratio("sum(transaction_count)", "count(transaction_count)", 2, "half_even", 30)} AS DOUBLE)
+         AS avg_daily_transactions,
+       CAST({sql_ratio("sum(unique_customers)", "count(unique_customers)", 2, "half_even", 30)} AS DOUBLE)
+         AS avg_daily_customers
+FROM daily_bank_aggregates GROUP BY ALL""",
+    }
+
+
+DASHBOARD_SQL = _dashboard_sql()

@@ -132,3 +132,74 @@ def date_hierarchy(daily: DataFrame) -> DataFrame:
         level = F.when(cond, name) if level is None else level.when(cond, name)
     return rolled.select(level.alias("level"), "year", "quarter", "month", "week_number", "transaction_date",
                          "total_volume", "total_transactions", "avg_data_quality")
+
+
+# DuckDB statements of the measures at their default parameters, for testing.
+def _measure_sql() -> dict[str, str]:
+    from ledgerline.functions.rounding import sql_ratio
+    months = """
+WITH m AS (SELECT bank_id, date_trunc('month', transaction_date) AS m, sum(total_volume) AS current_volume
+           FROM daily_bank_aggregates GROUP BY ALL),
+j AS (SELECT c.bank_id, c.m, CAST(c.current_volume AS DECIMAL(30,2)) AS current_volume,
+             CAST(p.current_volume AS DECIMAL(30,2)) AS previous_volume
+      FROM m c LEFT JOIN m p ON p.bank_id = c.bank_id AND p.m = c.m - INTERVAL 1 MONTH)"""
+    return {
+        "dashboard_measures": """
+SELECT CAST(year(transaction_date) AS INT) AS year, CAST(month(transaction_date) AS INT) AS month,
+       CAST(sum(total_volume) AS DECIMAL(30,2)) AS total_volume,
+       CAST(sum(transaction_count) AS BIGINT) AS total_transactions,
+       CAST(sum(unique_customers) AS BIGINT) AS total_customers,
+       CASE WHEN sum(transaction_count) <> 0 THEN CAST(sum(total_volume) AS DOUBLE) / sum(transaction_count) END
+         AS avg_transaction_value,
+       avg(CAST(data_quality_score AS DOUBLE)) AS avg_data_quality,
+       CAST(count(DISTINCT bank_id) AS BIGINT) AS active_banks
+FROM daily_bank_aggregates GROUP BY ALL""",
+        "volume_growth": months + f"""
+SELECT bank_id, CAST(year(m) AS INT) AS year, CAST(month(m) AS INT) AS month, current_volume, previous_volume,
+       CASE WHEN previous_volume <> 0 THEN CAST(current_volume - previous_volume AS DOUBLE) / previous_volume END
+         AS volume_growth,
+       CASE WHEN previous_volume <> 0 THEN
+         CAST({sql_ratio("(current_volume - previous_volume) * 100", "previous_volume", 1, "half_up", 38)} AS VARCHAR)
+         || '%' END AS volume_growth_text
+FROM j""",
+        "monthly_change": months + """
+SELECT bank_id, CAST(year(m) AS INT) AS year, CAST(month(m) AS INT) AS month, current_volume,
+       CAST(current_volume - coalesce(previous_volume, 0) AS DECIMAL(30,2)) AS volume_change
+FROM j""",
+        "top5_flag": """
+WITH b AS (SELECT bank_id, CAST(sum(total_volume) AS DECIMAL(30,2)) AS total_volume
+           FROM daily_bank_aggregates GROUP BY bank_id)
+SELECT bank_id, total_volume, CAST(rank() OVER (ORDER BY total_volume DESC) AS INT) AS volume_rank,
+       CASE WHEN rank() OVER (ORDER BY total_volume DESC) <= 5 THEN 1 ELSE 0 END AS is_top5
+FROM b""",
+        "weekend_effect": """
+WITH b AS (
+  SELECT bank_id, avg(CAST(total_volume AS DOUBLE)) FILTER (WHERE isodow(transaction_date) >= 6) AS weekend_avg,
+         avg(CAST(total_volume AS DOUBLE)) FILTER (WHERE isodow(transaction_date) < 6) AS weekday_avg
+  FROM daily_bank_aggregates GROUP BY bank_id)
+SELECT bank_id, weekend_avg, weekday_avg,
+       CASE WHEN weekday_avg <> 0 AND weekend_avg IS NOT NULL THEN weekend_avg / weekday_avg - 1 END
+         AS weekend_effect
+FROM b""",
+        "volume_7day_ma": """
+SELECT d.transaction_date, CAST(count(*) AS BIGINT) AS rows, avg(CAST(x.total_volume AS DOUBLE)) AS volume_7day_ma
+FROM (SELECT DISTINCT transaction_date FROM daily_bank_aggregates) d
+JOIN daily_bank_aggregates x ON x.transaction_date BETWEEN d.transaction_date - 6 AND d.transaction_date
+GROUP BY d.transaction_date""",
+        "date_hierarchy": """
+SELECT CASE grouping(year, quarter, month, week_number, transaction_date)
+         WHEN 0 THEN 'day' WHEN 1 THEN 'week' WHEN 3 THEN 'month' WHEN 7 THEN 'quarter' WHEN 15 THEN 'year'
+         ELSE 'total' END AS level,
+       year, quarter, month, week_number, transaction_date,
+       CAST(sum(total_volume) AS DECIMAL(30,2)) AS total_volume,
+       CAST(sum(transaction_count) AS BIGINT) AS total_transactions,
+       avg(CAST(data_quality_score AS DOUBLE)) AS avg_data_quality
+FROM (SELECT CAST(year(transaction_date) AS INT) AS year, CAST(quarter(transaction_date) AS INT) AS quarter,
+             CAST(month(transaction_date) AS INT) AS month, CAST(weekofyear(transaction_date) AS INT) AS week_number,
+             transaction_date, total_volume, transaction_count, data_quality_score
+      FROM daily_bank_aggregates)
+GROUP BY ROLLUP (year, quarter, month, week_number, transaction_date)""",
+    }
+
+
+MEASURE_SQL = _measure_sql()

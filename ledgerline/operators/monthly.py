@@ -48,3 +48,33 @@ def monthly_summary(daily: DataFrame, anomalies: DataFrame) -> DataFrame:
         F.col("_days").cast("int").alias("active_days_in_month"),
         ratio_round(F.col("_qs"), F.col("_nq"), 2, "half_up", 5).alias("avg_data_quality_score"),
         F.coalesce(F.col("_anom"), F.lit(0)).cast("int").alias("anomaly_count"))
+
+
+def _monthly_sql() -> str:
+    from ledgerline.functions.rounding import sql_ratio
+    return f"""
+WITH d AS (SELECT *, CAST(year(transaction_date) AS INT) AS year, CAST(month(transaction_date) AS INT) AS month
+           FROM daily_bank_aggregates),
+b AS (
+  SELECT bank_id, year, month, sum(total_volume) AS vol, count(total_volume) AS nvol,
+         sum(transaction_count) AS tx, count(transaction_count) AS ntx, sum(unique_customers) AS cust,
+         sum(avg_transaction_value) AS atv, count(avg_transaction_value) AS natv,
+         max(total_volume) AS mx, min(total_volume) AS mn, stddev_pop(CAST(total_volume AS DOUBLE)) AS sd,
+         count(DISTINCT transaction_date) AS days, sum(data_quality_score) AS qs, count(data_quality_score) AS nq
+  FROM d GROUP BY ALL),
+a AS (SELECT bank_id, CAST(year(transaction_date) AS INT) AS year, CAST(month(transaction_date) AS INT) AS month,
+             count(*) AS anom FROM transaction_anomalies GROUP BY ALL)
+SELECT bank_id, year, month, strftime(make_date(year, month, 1), '%B') AS month_name,
+       CAST(vol AS DECIMAL(20,2)) AS total_monthly_volume, CAST(tx AS BIGINT) AS total_monthly_transactions,
+       {sql_ratio("vol", "nvol", 2, "half_up", 18)} AS avg_daily_volume,
+       {sql_ratio("tx", "ntx", 2, "half_up", 12)} AS avg_daily_transactions,
+       CAST(cust AS BIGINT) AS unique_monthly_customers,
+       {sql_ratio("atv", "natv", 2, "half_up", 12)} AS avg_transaction_value,
+       CAST(mx AS DECIMAL(18,2)) AS max_daily_volume, CAST(mn AS DECIMAL(18,2)) AS min_daily_volume,
+       CAST(round(sd, 4) AS DECIMAL(22,4)) AS volume_volatility, CAST(days AS INT) AS active_days_in_month,
+       {sql_ratio("qs", "nq", 2, "half_up", 5)} AS avg_data_quality_score,
+       CAST(coalesce(anom, 0) AS INT) AS anomaly_count
+FROM b LEFT JOIN a USING (bank_id, year, month)"""
+
+
+MONTHLY_SUMMARY_HISTORY_SQL = _monthly_sql()

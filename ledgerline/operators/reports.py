@@ -185,3 +185,124 @@ def quality_levels(daily: DataFrame) -> DataFrame:
     """Every stored bank-day with the quality level of its score."""
     return daily.select("bank_id", "transaction_date", "data_quality_score",
                         quality_level(F.col("data_quality_score")).alias("quality_level"))
+
+
+# DuckDB statements of the reports at their default parameters, for testing.
+def _report_sql() -> dict[str, str]:
+    from ledgerline.functions.rounding import sql_ratio
+    week = "transaction_date BETWEEN DATE '2025-03-24' AND DATE '2025-03-31'"
+    quarter = "transaction_date BETWEEN DATE '2024-12-31' AND DATE '2025-03-31'"
+    march = "transaction_date >= DATE '2025-03-01' AND transaction_date < DATE '2025-04-01'"
+    return {
+        "top_banks": f"""
+SELECT bank_id, CAST(sum(total_volume) AS DECIMAL(30,2)) AS total_transaction_volume,
+       CAST(sum(transaction_count) AS BIGINT) AS total_transactions,
+       avg(CAST(avg_transaction_value AS DOUBLE)) AS average_transaction_value,
+       CAST(count(DISTINCT transaction_date) AS BIGINT) AS active_days,
+       max(transaction_date) AS latest_transaction_date
+FROM daily_bank_aggregates WHERE {week}
+GROUP BY bank_id ORDER BY total_transaction_volume DESC, bank_id LIMIT 5""",
+        "weekly_bank_ranking": f"""
+WITH b AS (
+  SELECT bank_id, CAST(sum(total_volume) AS DECIMAL(30,2)) AS total_volume,
+         CAST(sum(transaction_count) AS BIGINT) AS total_transactions,
+         avg(CAST(avg_transaction_value AS DOUBLE)) AS avg_transaction_value,
+         CAST(count(DISTINCT transaction_date) AS BIGINT) AS active_days,
+         coalesce(stddev_pop(CAST(total_volume AS DOUBLE)), 0.0) AS volume_volatility
+  FROM daily_bank_aggregates WHERE {week} GROUP BY bank_id),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY total_volume DESC) AS INT) AS volume_rank FROM b)
+SELECT volume_rank, bank_id, total_volume, total_transactions, avg_transaction_value, active_days,
+       CASE WHEN active_days = 7 THEN 'Consistent' WHEN active_days >= 5 THEN 'Regular' ELSE 'Irregular' END
+         AS activity_pattern, volume_volatility
+FROM r WHERE volume_rank <= 5""",
+        "monthly_value_per_customer": f"""
+SELECT bank_id, 2025 AS year, 3 AS month, 'March' AS month_name,
+       CASE WHEN sum(unique_customers) <> 0 THEN CAST(sum(total_volume) AS DOUBLE) / sum(unique_customers) END
+         AS avg_transaction_value_per_customer,
+       CAST(sum(total_volume) AS DECIMAL(30,2)) AS total_monthly_volume,
+       CAST(sum(unique_customers) AS BIGINT) AS total_unique_customers,
+       avg(CAST(avg_transaction_value AS DOUBLE)) AS avg_individual_transaction_value,
+       CAST(count(*) AS BIGINT) AS active_days_in_month
+FROM daily_bank_aggregates WHERE {march} GROUP BY bank_id
+ORDER BY avg_transaction_value_per_customer DESC NULLS LAST, bank_id""",
+        "monthly_customer_segments": f"""
+WITH b AS (
+  SELECT bank_id, sum(total_volume) AS vol, sum(unique_customers) AS cust, sum(transaction_count) AS tx,
+         count(DISTINCT transaction_date) AS days, avg(CAST(avg_transaction_value AS DOUBLE)) AS ait,
+         max(data_quality_score) AS best
+  FROM daily_bank_aggregates WHERE {march} GROUP BY bank_id),
+v AS (SELECT *, {sql_ratio("vol", "cust", 2, "half_up", 20)} AS vpc FROM b)
+SELECT bank_id, '2025-03' AS year_month, CAST(vol AS DECIMAL(30,2)) AS monthly_volume,
+       CAST(cust AS BIGINT) AS total_customers, CAST(tx AS BIGINT) AS total_transactions,
+       CAST(days AS BIGINT) AS active_days, ait AS avg_individual_transaction, vpc AS avg_value_per_customer,
+       {sql_ratio("tx", "cust", 2, "half_up", 20)} AS avg_transactions_per_customer,
+       {sql_ratio("vol", "days", 2, "half_up", 20)} AS avg_daily_volume,
+       CAST(round(best, 1) AS DECIMAL(4,1)) AS data_quality_percentage,
+       CASE WHEN vpc >= 10000 THEN 'High Value' WHEN vpc >= 5000 THEN 'Medium Value' ELSE 'Standard Value' END
+         AS customer_segment
+FROM v""",
+        "bank_comparison": f"""
+WITH b AS (
+  SELECT bank_id, CAST(count(DISTINCT transaction_date) AS BIGINT) AS total_active_days,
+         CAST(sum(total_volume) AS DECIMAL(30,2)) AS total_lifetime_volume,
+         avg(CAST(total_volume AS DOUBLE)) AS avg_daily_volume,
+         CAST(sum(transaction_count) AS BIGINT) AS total_transactions,
+         avg(CAST(avg_transaction_value AS DOUBLE)) AS avg_transaction_size,
+         CAST(sum(unique_customers) AS BIGINT) AS total_customer_interactions,
+         sum(data_quality_score) AS qs, count(data_quality_score) AS qn
+  FROM daily_bank_aggregates WHERE {quarter} GROUP BY bank_id)
+SELECT bank_id, total_active_days, total_lifetime_volume, avg_daily_volume, total_transactions,
+       avg_transaction_size, total_customer_interactions,
+       CASE WHEN total_customer_interactions <> 0
+            THEN CAST(total_lifetime_volume AS DOUBLE) / total_customer_interactions END
+         AS lifetime_value_per_customer,
+       {sql_ratio("qs", "qn", 1, "half_up", 4)} AS avg_data_quality,
+       CAST(rank() OVER (ORDER BY total_lifetime_volume DESC) AS INT) AS volume_rank,
+       CAST(rank() OVER (ORDER BY total_customer_interactions DESC NULLS LAST) AS INT) AS customer_reach_rank
+FROM b ORDER BY total_lifetime_volume DESC, bank_id""",
+        "time_series": """
+SELECT transaction_date, bank_id, total_volume, transaction_count, avg_transaction_value, unique_customers,
+       data_quality_score, CAST(dayofweek(transaction_date) + 1 AS INT) AS day_of_week,
+       strftime(transaction_date, '%A') AS day_name, CAST(strftime(transaction_date, '%U') AS INT) AS week_number,
+       CAST(month(transaction_date) AS INT) AS month_number, CAST(quarter(transaction_date) AS INT) AS quarter_number
+FROM daily_bank_aggregates WHERE transaction_date BETWEEN DATE '2024-10-02' AND DATE '2025-03-31'
+ORDER BY transaction_date DESC, bank_id""",
+        "bank_performance_ranking": f"""
+WITH b AS (
+  SELECT bank_id, CAST(count(DISTINCT transaction_date) AS BIGINT) AS total_active_days,
+         CAST(sum(total_volume) AS DECIMAL(30,2)) AS lifetime_total_volume,
+         avg(CAST(total_volume AS DOUBLE)) AS avg_daily_volume,
+         CAST(sum(transaction_count) AS BIGINT) AS lifetime_transactions,
+         avg(CAST(avg_transaction_value AS DOUBLE)) AS avg_transaction_value,
+         CAST(sum(unique_customers) AS BIGINT) AS total_customer_interactions,
+         avg(CAST(data_quality_score AS DOUBLE)) AS avg_data_quality
+  FROM daily_bank_aggregates WHERE {quarter} GROUP BY bank_id),
+j AS (SELECT b.*, p.bank_name, p.bank_type, p.regulatory_tier FROM b JOIN bank_profiles p USING (bank_id))
+SELECT bank_id, bank_name, bank_type, regulatory_tier, total_active_days, lifetime_total_volume,
+       avg_daily_volume, lifetime_transactions, avg_transaction_value, total_customer_interactions,
+       avg_data_quality,
+       CAST(rank() OVER (ORDER BY lifetime_total_volume DESC) AS INT) AS volume_rank,
+       CAST(rank() OVER (ORDER BY avg_data_quality DESC NULLS LAST) AS INT) AS quality_rank,
+       CAST(rank() OVER (ORDER BY total_customer_interactions DESC NULLS LAST) AS INT) AS customer_reach_rank
+FROM j""",
+        "daily_volume_summary": """
+SELECT transaction_date, CAST(count(DISTINCT bank_id) AS BIGINT) AS active_banks,
+       CAST(sum(total_volume) AS DECIMAL(30,2)) AS system_total_volume,
+       CAST(sum(transaction_count) AS BIGINT) AS system_total_transactions,
+       CAST(sum(unique_customers) AS BIGINT) AS system_total_customers,
+       avg(CAST(avg_transaction_value AS DOUBLE)) AS system_avg_transaction_value,
+       avg(CAST(data_quality_score AS DOUBLE)) AS avg_data_quality_score,
+       CAST(max(total_volume) AS DECIMAL(20,2)) AS max_bank_volume,
+       CAST(min(total_volume) AS DECIMAL(20,2)) AS min_bank_volume,
+       stddev_pop(CAST(total_volume AS DOUBLE)) AS volume_std_deviation
+FROM daily_bank_aggregates GROUP BY transaction_date ORDER BY transaction_date DESC""",
+        "quality_levels": """
+SELECT bank_id, transaction_date, data_quality_score,
+       CASE WHEN data_quality_score >= 95 THEN 'EXCELLENT' WHEN data_quality_score >= 85 THEN 'GOOD'
+            WHEN data_quality_score >= 75 THEN 'ACCEPTABLE' ELSE 'POOR' END AS quality_level
+FROM daily_bank_aggregates""",
+    }
+
+
+REPORT_SQL = _report_sql()
+TOP_BANKS_SQL = REPORT_SQL["top_banks"]
