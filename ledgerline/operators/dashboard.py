@@ -304,3 +304,24 @@ FROM daily_bank_aggregates GROUP BY ALL""",
 
 
 DASHBOARD_SQL = _dashboard_sql()
+
+
+def _retention_sql() -> str:
+    from ledgerline.functions.rounding import sql_ratio
+    from ledgerline.operators.cleaning import DEDUPLICATED_CTE
+    return f"""WITH {DEDUPLICATED_CTE},
+act AS (SELECT DISTINCT bank_id, customer_id, CAST(transaction_date AS DATE) AS d FROM deduplicated),
+firsts AS (SELECT bank_id, customer_id, min(d) AS d FROM act GROUP BY ALL),
+per_day AS (
+  SELECT a.bank_id, a.d, count(*) AS active,
+         count(*) FILTER (WHERE f.d = a.d) AS new_c,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM act p WHERE p.bank_id = a.bank_id
+                                        AND p.customer_id = a.customer_id AND p.d = a.d - 1)) AS back
+  FROM act a JOIN firsts f USING (bank_id, customer_id) GROUP BY ALL)
+SELECT c.bank_id, c.d AS transaction_date, CAST(c.active AS BIGINT) AS active_customers,
+       CAST(c.new_c AS BIGINT) AS new_customers,
+       CAST({sql_ratio("c.back * 100", "p.active", 1, "half_even", 10)} AS DOUBLE) AS customer_retention_rate
+FROM per_day c LEFT JOIN per_day p ON p.bank_id = c.bank_id AND p.d = c.d - 1"""
+
+
+CUSTOMER_RETENTION_SQL = _retention_sql()

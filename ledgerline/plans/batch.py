@@ -207,3 +207,23 @@ def type_breakdown(spark: SparkSession, warehouse_dir: str, now: datetime = DEFA
 def approx_daily_aggregates(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Bank-day aggregates with sketch-based median and distinct customers."""
     return _batch(spark, warehouse_dir, now).approx_daily()
+
+
+def _funnel_sql() -> str:
+    from ledgerline.operators.outliers import OUTLIERS_CTE
+    return f"""{OUTLIERS_CTE},
+st AS (SELECT source_file, count(*) AS raw_rows,
+              count(*) FILTER (WHERE bank_id IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL)
+                AS non_null_rows,
+              count(*) FILTER (WHERE reason IS NULL) AS clean_rows
+       FROM tagged GROUP BY source_file),
+k AS (SELECT source_file, count(*) AS distinct_rows FROM deduplicated GROUP BY source_file),
+o AS (SELECT source_file, count(*) AS outlier_rows FROM outliers GROUP BY source_file)
+SELECT source_file, CAST(raw_rows AS BIGINT) AS raw_rows, CAST(non_null_rows AS BIGINT) AS non_null_rows,
+       CAST(clean_rows AS BIGINT) AS clean_rows, CAST(coalesce(distinct_rows, 0) AS BIGINT) AS distinct_rows,
+       CAST(coalesce(outlier_rows, 0) AS BIGINT) AS outlier_rows,
+       CAST(coalesce(distinct_rows, 0) - coalesce(outlier_rows, 0) AS BIGINT) AS valid_rows
+FROM st LEFT JOIN k USING (source_file) LEFT JOIN o USING (source_file)"""
+
+
+CLEANING_FUNNEL_SQL = _funnel_sql()

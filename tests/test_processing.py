@@ -71,3 +71,13 @@ def test_approx_aggregates_within_bounds(processed):
             assert r["approx_unique_customers"] == n
         else:
             assert abs(r["approx_unique_customers"] - n) <= 0.05 * n
+
+
+def test_cleaning_funnel_matches_sql(processed, folder):
+    assert_same_rows(processed.cleaning_funnel(), duck_for(folder), batch.CLEANING_FUNNEL_SQL)
+
+
+def test_customer_retention_matches_sql(spark, folder):
+    from ledgerline.operators import dashboard as D
+    from ledgerline.plans import dashboard
+    assert_same_rows(dashboard.customer_retention(spark, folder), duck_for(folder), D.CUSTOMER_RETENTION_SQL)
