@@ -38,17 +38,12 @@ def parse_amount(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """A valid 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd' (midnight) as timestamp_ntz, else null."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _DATE_TIME, i)
-
-    has_time = part(4) != ""
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        F.when(has_time, part(5).cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, part(6).cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, part(7).cast("decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)")))
-    return F.when(F.coalesce(text.rlike(_DATE_TIME), F.lit(False)), ts)
+    """A valid 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd' (midnight) as timestamp_ntz, else null.
+
+    The pattern admits only those two layouts; the cast then rejects impossible
+    dates such as 2025-02-30.
+    """
+    return F.when(F.coalesce(text.rlike(_DATE_TIME), F.lit(False)), text.try_cast("timestamp_ntz"))
 
 
 def file_name(path: Column) -> Column:

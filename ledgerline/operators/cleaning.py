@@ -93,19 +93,27 @@ def _clean_projection(tagged: DataFrame, config: ProcessingConfig) -> DataFrame:
         F.col("source_file"))
 
 
+def clean_from_tagged(tagged: DataFrame, config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The clean rows of lines already tagged by :func:`tag_rejections`."""
+    return _clean_projection(tagged.where(F.col("reason").isNull()), config)
+
+
+def rejected_from_tagged(tagged: DataFrame) -> DataFrame:
+    """The rejected raw lines, unchanged, of lines already tagged."""
+    return tagged.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "source_file", "reason")
+
+
 def clean_transactions(raw: DataFrame, now: datetime,
                        config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed, validated transactions: ids stripped, amounts exact to the cent,
     timestamps parsed, unknown types named UNKNOWN. Exact repeats stay."""
-    tagged = tag_rejections(raw, now, config)
-    return _clean_projection(tagged.where(F.col("reason").isNull()), config)
+    return clean_from_tagged(tag_rejections(raw, now, config), config)
 
 
 def rejected_transactions(raw: DataFrame, now: datetime,
                           config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every raw line cleaning drops, unchanged, with the first check it failed."""
-    tagged = tag_rejections(raw, now, config)
-    return tagged.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "source_file", "reason")
+    return rejected_from_tagged(tag_rejections(raw, now, config))
 
 
 def deduplicate(clean: DataFrame, key=DEDUP_KEY) -> DataFrame:
@@ -175,3 +183,6 @@ NULL_PROFILE_SQL = """SELECT count(*) FILTER (WHERE bank_id IS NULL) AS bank_id_
        count(*) FILTER (WHERE customer_id IS NULL) AS customer_id_nulls,
        count(*) FILTER (WHERE amount IS NULL) AS amount_nulls
 FROM raw_transactions"""
+
+# On the full table a batch has every required column, so the only possible problem is no rows.
+SCHEMA_CHECK_SQL = """SELECT 'Empty dataset' AS error FROM (SELECT count(*) AS n FROM raw_transactions) WHERE n = 0"""

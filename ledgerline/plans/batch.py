@@ -24,25 +24,36 @@ class TransactionBatch:
     """One batch of raw transaction lines and its derived frames."""
 
     def __init__(self, spark: SparkSession, raw: DataFrame, now: datetime = DEFAULT_NOW,
-                 config: ProcessingConfig = DEFAULT_CONFIG):
-        self.spark, self.raw, self.now, self.config = spark, raw, now, config
+                 config: ProcessingConfig = DEFAULT_CONFIG, stage: bool = True):
+        self.spark, self.raw, self.now, self.config, self.stage = spark, raw, now, config, stage
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
-                       config: ProcessingConfig = DEFAULT_CONFIG) -> "TransactionBatch":
-        return cls(spark, read_table(spark, warehouse_dir, "raw_transactions"), now, config)
+                       config: ProcessingConfig = DEFAULT_CONFIG, stage: bool = True) -> "TransactionBatch":
+        return cls(spark, read_table(spark, warehouse_dir, "raw_transactions"), now, config, stage)
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return cleaning.tag_rejections(self.raw, self.now, self.config)
+        """Raw lines with parsed values and rejection reason.
+
+        A staged batch (the default) writes them once to Parquet in the shared folder:
+        every later output reads that table (pruned to its columns) instead of parsing
+        the raw text again, and a lost executor costs a re-read, not a re-parse.
+        """
+        tagged = cleaning.tag_rejections(self.raw, self.now, self.config)
+        if not self.stage:
+            return tagged
+        path = f"{run_folder(self.spark, 'staged')}/tagged_lines.parquet"
+        tagged.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_transactions(self.raw, self.now, self.config)
+        return cleaning.clean_from_tagged(self.tagged, self.config)
 
     @cached_property
     def rejected(self) -> DataFrame:
-        return cleaning.rejected_transactions(self.raw, self.now, self.config)
+        return cleaning.rejected_from_tagged(self.tagged)
 
     @cached_property
     def deduplicated(self) -> DataFrame:
@@ -66,7 +77,8 @@ class TransactionBatch:
     def report(self) -> DataFrame:
         counts = self.deduplicated.agg(F.count(F.lit(1)).alias("n")).first()["n"]
         n_out = self.outliers.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        return quality.quality_report(self.spark, self.raw, counts - n_out, n_out, self.now).persist()
+        lines = self.tagged if self.stage else self.raw
+        return quality.quality_report(self.spark, lines, counts - n_out, n_out, self.now).persist()
 
     @cached_property
     def quality_score(self):
@@ -129,8 +141,8 @@ class TransactionBatch:
         return paths
 
 
-def _batch(spark: SparkSession, warehouse_dir: str, now: datetime) -> TransactionBatch:
-    return TransactionBatch.from_warehouse(spark, warehouse_dir, now)
+def _batch(spark: SparkSession, warehouse_dir: str, now: datetime, stage: bool = True) -> TransactionBatch:
+    return TransactionBatch.from_warehouse(spark, warehouse_dir, now, stage=stage)
 
 
 def schema_check(spark: SparkSession, warehouse_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -175,14 +187,14 @@ def amount_outliers(spark: SparkSession, warehouse_dir: str, now: datetime = DEF
 def quality_report(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
                    output_dir: str | None = None) -> DataFrame:
     """The one-row quality report of the raw table as one batch, also written as JSON."""
-    report = _batch(spark, warehouse_dir, now).report
+    report = _batch(spark, warehouse_dir, now, stage=True).report
     files.write_json_rows(report, f"{output_dir or run_folder(spark, 'report')}/quality_report.json")
     return report
 
 
 def cleaning_funnel(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Lines surviving each processing stage, per source file."""
-    return _batch(spark, warehouse_dir, now).cleaning_funnel()
+    return _batch(spark, warehouse_dir, now, stage=True).cleaning_funnel()
 
 
 def file_quality_scores(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -193,7 +205,7 @@ def file_quality_scores(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def process_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
                          output_dir: str | None = None) -> DataFrame:
     """Bank-day aggregates of the processed batch; saves aggregates, report and outliers."""
-    batch = _batch(spark, warehouse_dir, now)
+    batch = _batch(spark, warehouse_dir, now, stage=True)
     cleaning.ensure_processable(spark, batch.raw)
     paths = batch.save_results(output_dir or run_folder(spark, "processed"))
     return spark.read.parquet(paths["aggregates_parquet"])

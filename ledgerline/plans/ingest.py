@@ -28,3 +28,10 @@ def ingest_daily_files(spark: SparkSession, files_dir: str, run_dates: list[date
         if missing:
             raise FileNotFoundError(f"no transaction file for run dates {missing}")
     return counts.where(F.col("run_date").isNotNull())
+
+
+# DuckDB statement of the per-file line counts over the table the files were written from.
+INGEST_DAILY_FILES_SQL = """
+SELECT source_file, CAST(regexp_extract(source_file, 'transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})_', 1) AS DATE) AS run_date,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM raw_transactions GROUP BY source_file"""

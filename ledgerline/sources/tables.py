@@ -24,10 +24,28 @@ def conform(df: DataFrame, name: str) -> DataFrame:
         for f in schema.fields])
 
 
+# Tables whose rows need per-row parsing; a scan of them is spread over all cores.
+PARSED_TABLES = ("raw_transactions",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Large inputs already scan in many splits and pass through unchanged; a few big
+    files (one row group each) would otherwise leave the parsing to one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` (or a folder of that name) with its declared schema."""
     path = folder.rstrip("/") + f"/{name}.parquet" if not folder.endswith(".parquet") else folder
     df = spark.read.parquet(path)
+    if name in PARSED_TABLES:
+        df = spread(df)
     return conform(df, name) if name in TABLE_SCHEMAS else df
 
 
