@@ -54,3 +54,11 @@ def file_name(path: Column) -> Column:
 def run_date(source_file: Column) -> Column:
     """The run date written in a daily file name."""
     return F.try_to_date(F.regexp_extract(source_file, FILE_NAME, 2), "yyyy-MM-dd")
+
+
+def breakdown_text(counts: Column) -> Column:
+    """A type -> count map as the dictionary text the fact table stores, e.g.
+    ``{'DEPOSIT': 3, 'TRANSFER': 12}``; null stays null."""
+    entries = F.transform(F.map_entries(counts),
+                          lambda e: F.concat(F.lit("'"), e["key"], F.lit("': "), e["value"].cast("string")))
+    return F.when(counts.isNotNull(), F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")))

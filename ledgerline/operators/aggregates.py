@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,26 +18,39 @@ def with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("transaction_date", F.to_date("transaction_date"))
 
 
-def exact_median(rows: DataFrame, key=DAY_KEY, value: str = "amount") -> DataFrame:
+def exact_median(rows: DataFrame, key=DAY_KEY, value: str = "amount",
+                 bucket_width: Decimal = Decimal(100)) -> DataFrame:
     """Exact median per group; the mean of the two middle values for an even count.
 
-    Values are first counted per (group, value) with map-side combining, so the
-    ranking window sorts distinct values only and spills instead of holding a large
-    group in memory.
+    Values are counted per (group, value) with map-side combining, then per bucket of
+    ``bucket_width``. A window over a group's bucket counts finds the buckets holding
+    the middle ranks, and a second window orders the distinct values of those buckets
+    only. With amounts capped at one million, both windows see at most
+    10,000 rows per group and bucket, however many transactions a group holds.
     """
-    counts = rows.groupBy(*key, value).agg(F.count(F.lit(1)).alias("_c"))
-    part = Window.partitionBy(*key)
-    run = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts
-              .withColumn("_end", F.sum("_c").over(run))
-              .withColumn("_n", F.sum("_c").over(part)))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    start = F.col("_end") - F.col("_c") + 1
-    covers = lambda r: (start <= r) & (r <= F.col("_end"))
-    picked = ranked.groupBy(*key).agg(
-        F.max(F.when(covers(lo), F.col(value))).alias("_lo"),
-        F.max(F.when(covers(hi), F.col(value))).alias("_hi"))
+    counts = (rows.groupBy(*key, value).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_b", F.floor(F.col(value) / F.lit(bucket_width))))
+    buckets = counts.groupBy(*key, "_b").agg(F.sum("_c").alias("_bc"))
+    run = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (buckets.withColumn("_end", F.sum("_bc").over(run))
+              .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*key))))
+    wanted = F.array(
+        F.struct(F.lit(0).alias("which"), F.floor((F.col("_n") + 1) / 2).alias("rank")),
+        F.struct(F.lit(1).alias("which"), (F.floor(F.col("_n") / 2) + 1).alias("rank")))
+    targets = (ranked.select(*key, "_b", "_end", (F.col("_end") - F.col("_bc") + 1).alias("_start"),
+                             F.explode(wanted).alias("_t"))
+               .where((F.col("_start") <= F.col("_t.rank")) & (F.col("_t.rank") <= F.col("_end")))
+               .select(*key, "_b", F.col("_t.which").alias("_which"),
+                       (F.col("_t.rank") - F.col("_start") + 1).alias("_offset")))
+    inside = counts.join(targets.select(*key, "_b").distinct(), [*key, "_b"], "left_semi")
+    within = Window.partitionBy(*key, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)
+    placed = inside.withColumn("_vend", F.sum("_c").over(within))
+    hits = placed.join(targets, [*key, "_b"]).where(
+        (F.col("_vend") - F.col("_c") + 1 <= F.col("_offset")) & (F.col("_offset") <= F.col("_vend")))
+    picked = hits.groupBy(*key).agg(
+        F.max(F.when(F.col("_which") == 0, F.col(value))).alias("_lo"),
+        F.max(F.when(F.col("_which") == 1, F.col(value))).alias("_hi"))
     return picked.select(*key, ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
 
 
@@ -119,6 +133,19 @@ def light_daily_aggregates(lines: DataFrame, scores: DataFrame, now: datetime) -
         "run_date")
 
 
+TYPE_VOLUME_TYPES = ("TRANSFER", "DEPOSIT", "WITHDRAWAL", "PAYMENT", "UNKNOWN")
+
+
+def measured_type_volumes(normal: DataFrame) -> DataFrame:
+    """Per bank-day, the volume of each transaction type actually processed (one
+    aggregate with a conditional sum per type, so no pivot pass is needed)."""
+    rows = with_day(normal)
+    return rows.groupBy(*DAY_KEY).agg(
+        *[F.coalesce(F.sum(F.when(F.col("transaction_type") == t, F.col("amount"))), F.lit(0))
+          .cast("decimal(20,2)").alias(f"{t.lower()}_volume") for t in TYPE_VOLUME_TYPES],
+        F.sum("amount").cast("decimal(20,2)").alias("total_volume"))
+
+
 def _process_sql() -> str:
     from ledgerline.functions.rounding import sql_ratio
     from ledgerline.operators.outliers import OUTLIERS_CTE
@@ -166,3 +193,18 @@ FROM normal GROUP BY ALL"""
 
 PROCESS_TRANSACTIONS_SQL = _process_sql()
 TYPE_BREAKDOWN_SQL = _type_breakdown_sql()
+
+
+def _type_volumes_sql() -> str:
+    from ledgerline.operators.outliers import OUTLIERS_CTE
+    cols = ",\n       ".join(
+        f"CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = '{t}'), 0) AS DECIMAL(20,2)) AS {t.lower()}_volume"
+        for t in TYPE_VOLUME_TYPES)
+    return f"""{OUTLIERS_CTE}
+SELECT bank_id, CAST(transaction_date AS DATE) AS transaction_date,
+       {cols},
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_volume
+FROM normal GROUP BY ALL"""
+
+
+MEASURED_TYPE_VOLUMES_SQL = _type_volumes_sql()

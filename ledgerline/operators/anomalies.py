@@ -199,6 +199,25 @@ def collapse_anomaly_history(stored: DataFrame) -> DataFrame:
         F.col("_last.detected_at").alias("detected_at"), "records")
 
 
+SEVERITY_ORDER = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
+
+
+def open_anomaly_queue(stored: DataFrame, profiles: DataFrame, now: datetime) -> DataFrame:
+    """Anomalies still waiting for investigation: the collapsed record of each (date,
+    bank, type) that is neither investigated nor resolved, with the bank's name (null
+    for banks without a profile) and its age in days, most severe and oldest first."""
+    collapsed = collapse_anomaly_history(stored)
+    waiting = collapsed.where(~F.coalesce(F.col("is_investigated"), F.lit(False)) & F.col("resolved_at").isNull())
+    named = join_small(waiting, profiles.select("bank_id", "bank_name"), "bank_id", "left")
+    rank = F.coalesce(F.array_position(F.array(*[F.lit(s) for s in SEVERITY_ORDER]), F.col("anomaly_severity")),
+                      F.lit(len(SEVERITY_ORDER) + 1)).cast("int")
+    return named.select(
+        "id", "transaction_date", "bank_id", "bank_name", "anomaly_type", "anomaly_severity",
+        rank.alias("severity_rank"), "z_score", "actual_value", "records", "detected_at",
+        F.datediff(F.lit(now.date()), F.col("transaction_date")).cast("int").alias("age_days")
+    ).orderBy("severity_rank", F.col("age_days").desc(), "bank_id", "anomaly_type")
+
+
 def recent_anomalies(stored: DataFrame, profiles: DataFrame, now: datetime, days: int = 30) -> DataFrame:
     """Anomalies detected since now - days at profiled banks, newest detection first."""
     since = F.lit(now - timedelta(days=days)).cast("timestamp_ntz")
@@ -320,3 +339,14 @@ FROM transaction_anomalies GROUP BY transaction_date, bank_id, anomaly_type""",
 
 
 ANOMALY_SQL = _anomaly_sql()
+
+OPEN_ANOMALY_QUEUE_SQL = f"""
+WITH c AS ({ANOMALY_SQL["anomaly_history_dedupe"]})
+SELECT c.id, c.transaction_date, c.bank_id, p.bank_name, c.anomaly_type, c.anomaly_severity,
+       CAST(coalesce(list_position(['CRITICAL', 'HIGH', 'MEDIUM', 'LOW'], c.anomaly_severity), 5) AS INT)
+         AS severity_rank,
+       c.z_score, c.actual_value, c.records, c.detected_at,
+       CAST(DATE '2025-07-15' - c.transaction_date AS INT) AS age_days
+FROM c LEFT JOIN bank_profiles p USING (bank_id)
+WHERE NOT coalesce(c.is_investigated, false) AND c.resolved_at IS NULL
+ORDER BY severity_rank, age_days DESC, bank_id, anomaly_type"""

@@ -181,6 +181,22 @@ def daily_volume_summary(daily: DataFrame) -> DataFrame:
     return per_day.orderBy(F.col("transaction_date").desc())
 
 
+def quality_log_summary(log: DataFrame) -> DataFrame:
+    """Per processing date of the quality log: entries, mean score and the share (in
+    percent, half even at 1 place) of each quality level among the entries."""
+    levels = ("EXCELLENT", "GOOD", "ACCEPTABLE", "POOR")
+    agg = log.groupBy("processing_date").agg(
+        F.count(F.lit(1)).cast("long").alias("entries"),
+        F.count("bank_id").cast("long").alias("bank_entries"),
+        _mean("quality_score").alias("avg_quality_score"),
+        *[F.count_if(F.col("quality_level") == lv).alias(f"_{lv}") for lv in levels])
+    return agg.select(
+        "processing_date", "entries", "bank_entries", "avg_quality_score",
+        *[ratio_round(F.col(f"_{lv}") * 100, F.col("entries"), 1, "half_even", 5).cast("double")
+          .alias(f"{lv.lower()}_share") for lv in levels]
+    ).orderBy("processing_date")
+
+
 def quality_levels(daily: DataFrame) -> DataFrame:
     """Every stored bank-day with the quality level of its score."""
     return daily.select("bank_id", "transaction_date", "data_quality_score",
@@ -305,4 +321,19 @@ FROM daily_bank_aggregates""",
 
 
 REPORT_SQL = _report_sql()
+
+
+def _log_summary_sql() -> str:
+    from ledgerline.functions.rounding import sql_ratio
+    shares = ",\n       ".join(
+        f"CAST({sql_ratio(f'count(*) FILTER (WHERE quality_level = {chr(39)}{lv}{chr(39)}) * 100', 'count(*)', 1, 'half_even', 5)} AS DOUBLE) AS {lv.lower()}_share"
+        for lv in ("EXCELLENT", "GOOD", "ACCEPTABLE", "POOR"))
+    return f"""
+SELECT processing_date, CAST(count(*) AS BIGINT) AS entries, CAST(count(bank_id) AS BIGINT) AS bank_entries,
+       avg(CAST(quality_score AS DOUBLE)) AS avg_quality_score,
+       {shares}
+FROM data_quality_log GROUP BY processing_date ORDER BY processing_date"""
+
+
+QUALITY_LOG_SUMMARY_SQL = _log_summary_sql()
 TOP_BANKS_SQL = REPORT_SQL["top_banks"]

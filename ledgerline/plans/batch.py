@@ -216,6 +216,11 @@ def type_breakdown(spark: SparkSession, warehouse_dir: str, now: datetime = DEFA
     return _batch(spark, warehouse_dir, now).type_breakdown()
 
 
+def bank_day_type_volumes(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Measured volume per transaction type and bank-day of the processed batch."""
+    return aggregates.measured_type_volumes(_batch(spark, warehouse_dir, now).normal)
+
+
 def approx_daily_aggregates(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Bank-day aggregates with sketch-based median and distinct customers."""
     return _batch(spark, warehouse_dir, now).approx_daily()

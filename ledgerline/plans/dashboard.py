@@ -138,7 +138,7 @@ def dashboard_datasets(spark: SparkSession, warehouse_dir: str, now: datetime =
     datasets = build_datasets(spark, warehouse_dir, now)
     for name, df in datasets.items():
         files.write_csv(df, f"{out}/{name}.csv", single_file=True)
-    stored = {name: spark.read.option("header", True).csv(f"{out}/{name}.csv") for name in datasets}
+    stored = {name: files.read_csv_export(spark, f"{out}/{name}.csv") for name in datasets}
     manifest = manifest_rows(spark, stored).persist()
     write_manifest(spark, manifest, f"{out}/dataset_metadata.json", now)
     return manifest.select("dataset", "records")

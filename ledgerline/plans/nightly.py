@@ -29,5 +29,5 @@ def nightly_refresh(spark: SparkSession, warehouse_dir: str, ds: date = DEFAULT_
     out = run_folder(spark, "dashboard")
     for name, df in dashboard.build_datasets_from(spark, wh, now).items():
         files.write_csv(df, f"{out}/{name}.csv", single_file=True)
-        steps.append((f"dashboard:{name}", spark.read.option("header", True).csv(f"{out}/{name}.csv").count()))
+        steps.append((f"dashboard:{name}", files.read_csv_export(spark, f"{out}/{name}.csv").count()))
     return spark.createDataFrame(steps, "step string, rows long")

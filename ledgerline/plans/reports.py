@@ -89,6 +89,17 @@ def trailing_baseline_anomalies(spark: SparkSession, warehouse_dir: str) -> Data
     return anomalies.trailing_baseline_anomalies(_daily(spark, warehouse_dir))
 
 
+def open_anomaly_queue(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Anomalies neither investigated nor resolved, most severe and oldest first."""
+    return anomalies.open_anomaly_queue(read_table(spark, warehouse_dir, "transaction_anomalies"),
+                                        read_table(spark, warehouse_dir, "bank_profiles"), now)
+
+
+def quality_log_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Logged loads per processing date with mean score and quality-level shares."""
+    return reports.quality_log_summary(read_table(spark, warehouse_dir, "data_quality_log"))
+
+
 def recent_anomalies(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Anomalies detected in the last 30 days at profiled banks."""
     return anomalies.recent_anomalies(read_table(spark, warehouse_dir, "transaction_anomalies"),

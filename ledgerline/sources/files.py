@@ -66,6 +66,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read back a file written by :func:`write_csv` (all columns as text)."""
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+
+
 def write_json_rows(df: DataFrame, path: str) -> str:
     """Write rows as JSON lines with ISO-8601 timestamps."""
     (df.repartition(1).write.mode("errorifexists")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.parsing import breakdown_text
 from ledgerline.operators.maintenance import insert_if_absent
 
 
@@ -23,9 +24,9 @@ def load_new_keys(spark: SparkSession, batch: DataFrame, url: str, table: str, p
         if "exist" not in str(err).lower() and "not found" not in str(err).lower():
             raise
         new = batch
-    rows = new.withColumn("transaction_type_breakdown", F.to_json("transaction_type_breakdown")) \
-        if "transaction_type_breakdown" in new.columns and dict(new.dtypes)["transaction_type_breakdown"].startswith("map") \
-        else new
+    rows = new
+    if dict(new.dtypes).get("transaction_type_breakdown", "").startswith("map"):
+        rows = new.withColumn("transaction_type_breakdown", breakdown_text(F.col("transaction_type_breakdown")))
     staged = rows.repartition(partitions, "bank_id").persist()
     (staged.write.mode("append").option("batchsize", batch_size).option("isolationLevel", "READ_COMMITTED")
      .jdbc(url, table, properties=properties))

@@ -32,7 +32,15 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
               .option("nullValue", null_value).option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(path).withColumn("source_file", file_name(F.col("_metadata.file_path")))
+    return (reader.csv(path).withColumn("_path", F.col("_metadata.file_path"))
+            .withColumn("source_file", file_name(F.col("_path"))))
+
+
+def one_copy_per_file(batch: DataFrame) -> DataFrame:
+    """Lines of one copy of each daily file: when a file name arrives under several
+    paths in a micro-batch, only the lines of its first path are kept."""
+    first = batch.groupBy("source_file").agg(F.min("_path").alias("_path"))
+    return batch.join(first, ["source_file", "_path"], "left_semi").drop("_path")
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -63,7 +71,8 @@ def stream_daily_aggregates(spark: SparkSession, files_path: str, warehouse_dir:
     def apply(batch: DataFrame, batch_id: int) -> None:
         earlier = _earlier(spark, loaded_path, batch_id)
         taken = stored if earlier is None else stored.unionByName(earlier.select(*maintenance.DAILY_KEY))
-        new = maintenance.insert_if_absent(taken, _earliest_per_key(load_candidates(batch, now)))
+        lines = one_copy_per_file(batch)
+        new = maintenance.insert_if_absent(taken, _earliest_per_key(load_candidates(lines, now)))
         _write_batch(new.select(*LOAD_COLUMNS, F.col("run_date").alias("loaded_by")), loaded_path, batch_id)
 
     _run(file_stream(spark, files_path, max_files_per_trigger, null_value), apply, f"{state_dir}/checkpoint",
@@ -82,7 +91,7 @@ def stream_file_quality(spark: SparkSession, files_path: str, state_dir: str,
     scores_path = f"{state_dir}/scores"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        scored = file_quality_scores(batch)
+        scored = file_quality_scores(one_copy_per_file(batch))
         earlier = _earlier(spark, scores_path, batch_id)
         if earlier is not None:
             scored = scored.join(earlier.select("source_file"), "source_file", "left_anti")

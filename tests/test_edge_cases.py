@@ -1,4 +1,5 @@
-"""Hand-computed answers for thresholds and odd rows, on rows the tests build."""
+"""Hand-computed answers for thresholds and odd rows. Every transaction, bank and
+customer below is made up for the tests."""
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -236,3 +237,25 @@ def test_weekend_effect_without_weekdays_is_null(spark):
     d = daily_rows(spark, [{"bank_id": "A", "transaction_date": date(2025, 1, 4), "total_volume": Decimal(5),
                             "transaction_count": 1}])
     assert measures.weekend_effect(d).first().weekend_effect is None
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_exact_median_matches_brute_force(spark, seed):
+    import random
+    import statistics
+    from ledgerline.operators.aggregates import exact_median
+    rnd = random.Random(seed)
+    rows = []
+    for g in range(6):
+        n = rnd.choice([1, 2, 3, 10, 101, 400])
+        # Made-up amounts: repeats, values on bucket edges and a wide spread.
+        pool = [Decimal("100.00"), Decimal("99.99"), Decimal("0.01"), Decimal("1000000.00")]
+        vals = [rnd.choice(pool) if rnd.random() < 0.3 else Decimal(rnd.randint(1, 300000)) / 100 for _ in range(n)]
+        rows += [(f"B{g}", date(2025, 1, 1), v) for v in vals]
+    df = spark.createDataFrame(rows, "bank_id string, transaction_date date, amount decimal(15,2)")
+    got = {r.bank_id: r.median for r in exact_median(df).collect()}
+    want = {}
+    for b in {r[0] for r in rows}:
+        want[b] = statistics.median([r[2] for r in rows if r[0] == b])
+    assert got.keys() == want.keys()
+    assert all(Decimal(got[b]) == Decimal(want[b]) for b in want)
