@@ -72,7 +72,8 @@ def stream_daily_aggregates(spark: SparkSession, files_path: str, warehouse_dir:
         earlier = _earlier(spark, loaded_path, batch_id)
         taken = stored if earlier is None else stored.unionByName(earlier.select(*maintenance.DAILY_KEY))
         lines = one_copy_per_file(batch)
-        new = maintenance.insert_if_absent(taken, _earliest_per_key(load_candidates(lines, now)))
+        candidates = load_candidates(lines, now, f"{state_dir}/lines/batch_id={batch_id}")
+        new = maintenance.insert_if_absent(taken, _earliest_per_key(candidates))
         _write_batch(new.select(*LOAD_COLUMNS, F.col("run_date").alias("loaded_by")), loaded_path, batch_id)
 
     _run(file_stream(spark, files_path, max_files_per_trigger, null_value), apply, f"{state_dir}/checkpoint",
