@@ -1,17 +1,17 @@
 """Streams of daily transaction files.
 
 Both jobs read CSV files as they arrive (all-text schema, header) and apply each
-micro-batch with ``foreachBatch``. A micro-batch writes only its own partition
-(``batch_id=N``), overwriting it when Spark replays the batch after a restart, and it
-compares against the partitions of earlier batches only, so replays neither lose nor
-repeat rows. Progress is the stream's checkpoint.
+micro-batch with ``foreachBatch``. A micro-batch writes its rows to a fresh folder
+and commits it under its batch id (``sources.commits``); it compares against the
+committed output of earlier batches only, and when Spark replays a batch after a
+restart the first commit stays the one that counts, so replays neither lose nor repeat
+rows and nothing is overwritten. Progress is the stream's checkpoint.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from ledgerline.operators import maintenance
 from ledgerline.operators.quality import file_quality_scores
 from ledgerline.plans.loads import LOAD_COLUMNS, LOADED_SCHEMA, _earliest_per_key, load_candidates
 from ledgerline.schemas import RAW_FILE_SCHEMA
+from ledgerline.sources import commits
 from ledgerline.sources.files import DAILY_FILE_OPTIONS
 from ledgerline.sources.tables import read_table
 
@@ -43,16 +44,22 @@ def one_copy_per_file(batch: DataFrame) -> DataFrame:
     return batch.join(first, ["source_file", "_path"], "left_semi").drop("_path")
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        return None
+def _key(batch_id: int) -> str:
+    return f"{batch_id:012d}"
 
 
-def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def _earlier(spark: SparkSession, state: str, kind: str, batch_id: int) -> DataFrame | None:
+    """Committed outputs of the micro-batches before ``batch_id``."""
+    paths = sorted({p for k, p in commits.committed(spark, state, kind).items() if k < _key(batch_id)})
+    return spark.read.parquet(*paths) if paths else None
+
+
+def _write_batch(spark: SparkSession, rows: DataFrame, state: str, kind: str, batch_id: int) -> None:
+    """Write a micro-batch's rows to a fresh folder and commit it; a replayed batch
+    writes another folder and the first commit stays the one that counts."""
+    path = commits.new_path(state, kind, _key(batch_id))
+    rows.write.mode("errorifexists").parquet(path)
+    commits.commit(spark, state, kind, [_key(batch_id)], path)
 
 
 def stream_daily_aggregates(spark: SparkSession, files_path: str, warehouse_dir: str, state_dir: str,
@@ -66,22 +73,20 @@ def stream_daily_aggregates(spark: SparkSession, files_path: str, warehouse_dir:
     Returns everything loaded so far, with the run date that loaded it.
     """
     stored = read_table(spark, warehouse_dir, "daily_bank_aggregates").select(*maintenance.DAILY_KEY)
-    loaded_path = f"{state_dir}/loaded"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier(spark, loaded_path, batch_id)
+        earlier = _earlier(spark, state_dir, "loaded", batch_id)
         taken = stored if earlier is None else stored.unionByName(earlier.select(*maintenance.DAILY_KEY))
         lines = one_copy_per_file(batch)
-        candidates = load_candidates(lines, now, f"{state_dir}/lines/batch_id={batch_id}")
+        candidates = load_candidates(lines, now, commits.new_path(state_dir, "lines", _key(batch_id)))
         new = maintenance.insert_if_absent(taken, _earliest_per_key(candidates))
-        _write_batch(new.select(*LOAD_COLUMNS, F.col("run_date").alias("loaded_by")), loaded_path, batch_id)
+        _write_batch(spark, new.select(*LOAD_COLUMNS, F.col("run_date").alias("loaded_by")), state_dir,
+                     "loaded", batch_id)
 
     _run(file_stream(spark, files_path, max_files_per_trigger, null_value), apply, f"{state_dir}/checkpoint",
          trigger_available_now)
-    try:
-        return spark.read.parquet(loaded_path).select(*LOAD_COLUMNS, "loaded_by")
-    except AnalysisException:
-        return spark.createDataFrame([], LOADED_SCHEMA)
+    loaded = commits.read_committed(spark, state_dir, "loaded")
+    return spark.createDataFrame([], LOADED_SCHEMA) if loaded is None else loaded.select(*LOAD_COLUMNS, "loaded_by")
 
 
 def stream_file_quality(spark: SparkSession, files_path: str, state_dir: str,
@@ -89,22 +94,20 @@ def stream_file_quality(spark: SparkSession, files_path: str, state_dir: str,
                         trigger_available_now: bool = True, null_value: str = "") -> DataFrame:
     """Score each arriving file once: a file's lines all arrive in one micro-batch, so
     its score is final then; a file name seen in an earlier batch is not scored again."""
-    scores_path = f"{state_dir}/scores"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         scored = file_quality_scores(one_copy_per_file(batch))
-        earlier = _earlier(spark, scores_path, batch_id)
+        earlier = _earlier(spark, state_dir, "scores", batch_id)
         if earlier is not None:
             scored = scored.join(earlier.select("source_file"), "source_file", "left_anti")
-        _write_batch(scored, scores_path, batch_id)
+        _write_batch(spark, scored, state_dir, "scores", batch_id)
 
     _run(file_stream(spark, files_path, max_files_per_trigger, null_value), apply, f"{state_dir}/checkpoint",
          trigger_available_now)
-    try:
-        return spark.read.parquet(scores_path).drop("batch_id")
-    except AnalysisException:
+    scores = commits.read_committed(spark, state_dir, "scores")
+    if scores is None:
         return spark.createDataFrame([], "source_file string, run_date date, raw_rows long, valid_rows long, "
                                          "quality_score decimal(5,2)")
+    return scores
 
 
 def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool) -> None:
