@@ -113,9 +113,16 @@ def volume_7day_ma(daily: DataFrame, bank_ids: list[str] | None = None, days: in
 LEVELS = ("total", "year", "quarter", "month", "week", "day")
 
 
-def date_hierarchy(daily: DataFrame) -> DataFrame:
-    """Totals at every level of year > quarter > month > ISO week > day, plus all time."""
+def date_hierarchy(daily: DataFrame, bank_ids: list[str] | None = None, date_from: date | None = None,
+                   date_to: date | None = None) -> DataFrame:
+    """Totals at every level of year > quarter > month > ISO week > day, plus all time,
+    optionally sliced to some banks and a date range first."""
     d = F.col("transaction_date")
+    daily = only_banks(daily, bank_ids)
+    if date_from is not None:
+        daily = daily.where(d >= F.lit(date_from))
+    if date_to is not None:
+        daily = daily.where(d <= F.lit(date_to))
     rows = daily.select(F.year(d).cast("int").alias("year"), F.quarter(d).cast("int").alias("quarter"),
                         F.month(d).cast("int").alias("month"), cal.iso_week_number(d).alias("week_number"),
                         "transaction_date", "total_volume", "transaction_count", "data_quality_score")

@@ -137,6 +137,7 @@ def volume_7day_ma(spark: SparkSession, warehouse_dir: str, bank_ids: list[str]
     return measures.volume_7day_ma(_daily(spark, warehouse_dir), bank_ids)
 
 
-def date_hierarchy(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def date_hierarchy(spark: SparkSession, warehouse_dir: str, bank_ids: list[str] | None = None,
+                   date_from: date | None = None, date_to: date | None = None) -> DataFrame:
     """Totals by year, quarter, month, ISO week and day."""
-    return measures.date_hierarchy(_daily(spark, warehouse_dir))
+    return measures.date_hierarchy(_daily(spark, warehouse_dir), bank_ids, date_from, date_to)

@@ -45,3 +45,25 @@ def test_remove_bank_twice_equals_once(spark, small_dir):
     assert wh.table("daily_bank_aggregates").where("bank_id = 'BNK000002'").count() > 0
     missing = warehouse.remove_bank(spark, small_dir, "NO_SUCH_BANK").collect()
     assert all(r["rows_removed"] == 0 for r in missing)
+
+
+def test_refreshing_an_emptied_month_clears_it(spark, small_dir):
+    from ledgerline.sources.tables import Warehouse
+    wh = Warehouse(spark, small_dir)
+    daily = wh.table("daily_bank_aggregates")
+    march = (F.col("transaction_date") >= "2025-03-01") & (F.col("transaction_date") < "2025-04-01")
+    wh.write_version("daily_bank_aggregates", daily.where(~march))
+    before = wh.table("monthly_bank_summary")
+    rows = warehouse.monthly_summary_refresh(spark, small_dir, 2025, 3, warehouse=wh)
+    assert rows.count() == 0
+    after = wh.table("monthly_bank_summary")
+    assert after.where("year = 2025 AND month = 3").isEmpty()
+    others = before.where("NOT (year = 2025 AND month = 3)")
+    assert others.exceptAll(after).isEmpty() and after.exceptAll(others).isEmpty()
+
+
+def test_date_hierarchy_levels_sum_to_total(spark, small_dir):
+    from ledgerline.plans import reports
+    df = reports.date_hierarchy(spark, small_dir)
+    totals = {r.level: r.v for r in df.groupBy("level").agg(F.sum("total_volume").alias("v")).collect()}
+    assert len(set(totals.values())) == 1 and set(totals) == {"total", "year", "quarter", "month", "week", "day"}
