@@ -30,7 +30,12 @@ def split_outliers(rows: DataFrame, now: datetime,
                    config: ProcessingConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
     """(normal rows, outliers) in one pass: outliers have z above the threshold and
     carry amount_zscore, anomaly_type and detected_at."""
-    scored = with_amount_zscore(rows, config)
+    return split_scored(with_amount_zscore(rows, config), now, config)
+
+
+def split_scored(scored: DataFrame, now: datetime,
+                 config: ProcessingConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
+    """:func:`split_outliers` for rows that already carry ``amount_zscore``."""
     is_out = F.col("amount_zscore") > F.lit(config.anomaly_threshold_std)
     if not config.handle_outliers:
         is_out = F.lit(False)

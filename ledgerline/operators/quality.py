@@ -49,11 +49,26 @@ def duplicate_raw_records(raw: DataFrame) -> DataFrame:
     return tuples.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_records"))
 
 
+def raw_batch_summary(raw: DataFrame) -> DataFrame:
+    """The report's raw-line counts in one job: lines are grouped by their (bank_id,
+    customer_id, amount, transaction_date) text tuple with partial aggregation, and
+    the groups give the total, null cells, unparseable amounts and repeats."""
+    null_cells = sum((F.col(c).isNull().cast("long") for c in REQUIRED_COLUMNS), F.lit(0).cast("long"))
+    tuples = raw.groupBy("bank_id", "customer_id", "amount", "transaction_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(null_cells).alias("_nulls"),
+        F.count_if(~is_plain_decimal(F.col("amount"))).alias("_bad"))
+    return tuples.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_records"),
+        F.coalesce(F.sum("_nulls"), F.lit(0)).cast("long").alias("null_records"),
+        F.coalesce(F.sum("_bad"), F.lit(0)).cast("long").alias("invalid_amounts"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_records"))
+
+
 def quality_report(spark: SparkSession, raw: DataFrame, valid_records: int, anomaly_count: int,
                    now: datetime) -> DataFrame:
     """The batch's one-row quality report. The score and level use valid / total."""
-    counts = raw_batch_counts(raw).first()
-    dups = duplicate_raw_records(raw).first()["duplicate_records"]
+    counts = raw_batch_summary(raw).first()
+    dups = counts["duplicate_records"]
     total = counts["total_records"]
     row = spark.createDataFrame(
         [(total, valid_records, counts["null_records"] or 0, counts["invalid_amounts"] or 0, dups,

@@ -62,8 +62,11 @@ class TransactionBatch:
 
     @cached_property
     def _split(self) -> tuple[DataFrame, DataFrame]:
-        normal, outs = outliers.split_outliers(self.deduplicated, self.now, self.config)
-        return normal, outs
+        return outliers.split_scored(self.scored, self.now, self.config)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        return outliers.with_amount_zscore(self.deduplicated, self.config)
 
     @property
     def normal(self) -> DataFrame:
@@ -75,8 +78,9 @@ class TransactionBatch:
 
     @cached_property
     def report(self) -> DataFrame:
-        counts = self.deduplicated.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        n_out = self.outliers.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+        is_out = (F.col("amount_zscore") > F.lit(self.config.anomaly_threshold_std)) & F.lit(self.config.handle_outliers)
+        sizes = self.scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_out).alias("out")).first()
+        counts, n_out = sizes["n"], sizes["out"]
         lines = self.tagged if self.stage else self.raw
         return quality.quality_report(self.spark, lines, counts - n_out, n_out, self.now).persist()
 
