@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.config import DEFAULT_CONFIG, REQUIRED_COLUMNS, ProcessingConfig
+from ledgerline.config import DEFAULT_CONFIG, REQUIRED_COLUMNS
 from ledgerline.functions.labels import quality_level
 from ledgerline.functions.parsing import is_plain_decimal, parse_amount, parse_timestamp, run_date
 from ledgerline.functions.rounding import ratio_round

@@ -336,4 +336,3 @@ FROM data_quality_log GROUP BY processing_date ORDER BY processing_date"""
 
 
 QUALITY_LOG_SUMMARY_SQL = _log_summary_sql()
-TOP_BANKS_SQL = REPORT_SQL["top_banks"]
