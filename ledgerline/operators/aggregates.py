@@ -55,7 +55,11 @@ def exact_median(rows: DataFrame, key=DAY_KEY, value: str = "amount",
 
 
 def type_counts_map(rows: DataFrame, key=DAY_KEY, type_col: str = "transaction_type") -> DataFrame:
-    """Per group, a map of transaction type to its count; null types are left out."""
+    """Per group, a map of transaction type to its count; null types are left out.
+
+    Lines are counted per (group, type) first, so the list a group collects has one
+    entry per distinct type, not per line.
+    """
     counts = (rows.where(F.col(type_col).isNotNull())
               .groupBy(*key, type_col).agg(F.count(F.lit(1)).alias("_c")))
     return counts.groupBy(*key).agg(
