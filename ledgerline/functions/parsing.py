@@ -62,3 +62,8 @@ def breakdown_text(counts: Column) -> Column:
     entries = F.transform(F.map_entries(counts),
                           lambda e: F.concat(F.lit("'"), e["key"], F.lit("': "), e["value"].cast("string")))
     return F.when(counts.isNotNull(), F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")))
+
+
+def ntz_literal(moment) -> Column:
+    """A naive datetime as a timestamp_ntz literal, independent of any time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

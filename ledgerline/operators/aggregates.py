@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.parsing import ntz_literal
 from ledgerline.functions.rounding import ratio_round
 
 DAY_KEY = ("bank_id", "transaction_date")
@@ -103,7 +104,7 @@ def full_daily_aggregates(normal: DataFrame, quality_score, now: datetime) -> Da
         F.coalesce(ratio_round(vol, cust, 2, "half_even", 14), F.lit(0).cast("decimal(14,2)"))
         .alias("avg_value_per_customer"),
         F.lit(quality_score).cast("decimal(5,2)").alias("data_quality_score"),
-        F.lit(now).cast("timestamp_ntz").alias("processed_at"))
+        ntz_literal(now).alias("processed_at"))
 
 
 def light_daily_aggregates(lines: DataFrame, scores: DataFrame, now: datetime) -> DataFrame:
@@ -133,7 +134,7 @@ def light_daily_aggregates(lines: DataFrame, scores: DataFrame, now: datetime) -
         F.col("unique_customers").cast("long"),
         F.col("transaction_type_breakdown"),
         F.col("data_quality_score").cast("decimal(5,2)"),
-        F.lit(now).cast("timestamp_ntz").alias("processed_at"),
+        ntz_literal(now).alias("processed_at"),
         "run_date")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_CONFIG
 from ledgerline.functions.labels import severity
+from ledgerline.functions.parsing import ntz_literal
 from ledgerline.functions.rounding import ratio_round
 from ledgerline.functions.stats import beyond
 from ledgerline.operators.joins import join_small
@@ -145,7 +146,7 @@ def detect_anomalies_on(daily: DataFrame, analysis_date: date, now: datetime, da
     stats = base.groupBy("bank_id").agg(n.alias("_n"), s.alias("_s"), q.alias("_q"))
     today = daily.where(d == F.lit(analysis_date)).select("bank_id", "transaction_date", X)
     tested = today.join(stats, "bank_id", "inner").where(F.col("_n") >= min_rows)
-    return _baseline_flags(tested).withColumn("detected_at", F.lit(now).cast("timestamp_ntz"))
+    return _baseline_flags(tested).withColumn("detected_at", ntz_literal(now))
 
 
 ANOMALY_KEY = ("transaction_date", "bank_id", "anomaly_type")
@@ -220,7 +221,7 @@ def open_anomaly_queue(stored: DataFrame, profiles: DataFrame, now: datetime) ->
 
 def recent_anomalies(stored: DataFrame, profiles: DataFrame, now: datetime, days: int = 30) -> DataFrame:
     """Anomalies detected since now - days at profiled banks, newest detection first."""
-    since = F.lit(now - timedelta(days=days)).cast("timestamp_ntz")
+    since = ntz_literal(now - timedelta(days=days))
     recent = stored.where(F.col("detected_at") >= since)
     joined = join_small(recent, profiles.select("bank_id", "bank_name"), "bank_id", "inner")
     return joined.select(

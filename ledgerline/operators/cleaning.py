@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerline.config import (DEFAULT_CONFIG, NO_DESCRIPTION, TRANSACTION_TYPES, UNKNOWN_TYPE,
                                ProcessingConfig)
-from ledgerline.functions.parsing import parse_amount, parse_timestamp, strip_space
+from ledgerline.functions.parsing import ntz_literal, parse_amount, parse_timestamp, strip_space
 from ledgerline.schemas import RAW_COLUMNS
 
 # Reasons a raw line is rejected, in the order the checks run.
@@ -72,7 +72,7 @@ def tag_rejections(raw: DataFrame, now: datetime,
         .when(amount.isNull(), F.lit("bad_amount"))
         .when(~low_ok | (amount > F.lit(config.max_transaction_amount)), F.lit("amount_out_of_range"))
         .when(ts.isNull(), F.lit("bad_date"))
-        .when(ts > F.lit(now).cast("timestamp_ntz"), F.lit("future_date"))
+        .when(ts > ntz_literal(now), F.lit("future_date"))
         .when((bank == "") | (customer == ""), F.lit("blank_id")))
     return (raw
             .withColumn("_amount", amount)

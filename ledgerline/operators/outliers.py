@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_CONFIG, ProcessingConfig
+from ledgerline.functions.parsing import ntz_literal
 from ledgerline.operators.joins import join_small
 
 
@@ -42,7 +43,7 @@ def split_scored(scored: DataFrame, now: datetime,
     normal = scored.where(~is_out).drop("amount_zscore")
     outliers = (scored.where(is_out)
                 .withColumn("anomaly_type", F.lit("statistical_outlier"))
-                .withColumn("detected_at", F.lit(now).cast("timestamp_ntz")))
+                .withColumn("detected_at", ntz_literal(now)))
     return normal, outliers
 
 

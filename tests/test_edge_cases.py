@@ -259,3 +259,16 @@ def test_exact_median_matches_brute_force(spark, seed):
         want[b] = statistics.median([r[2] for r in rows if r[0] == b])
     assert got.keys() == want.keys()
     assert all(Decimal(got[b]) == Decimal(want[b]) for b in want)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    lines = [base_line(0, transaction_date="2025-03-09 02:30:00"), base_line(1, transaction_date="2025-07-15 00:00:00"),
+             base_line(2, transaction_date="2025-07-15 00:00:01")]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r.transaction_id: r.transaction_date for r in
+               cleaning.clean_transactions(raw_rows(spark, lines), NOW).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == {"TXN00000000": datetime(2025, 3, 9, 2, 30), "TXN00000001": datetime(2025, 7, 15)}
