@@ -20,9 +20,11 @@ def only_banks(daily: DataFrame, bank_ids: list[str] | None) -> DataFrame:
     return daily if bank_ids is None else daily.where(F.col("bank_id").isin(*bank_ids))
 
 
-def monthly_measures(daily: DataFrame, bank_ids: list[str] | None = None) -> DataFrame:
+def monthly_measures(daily: DataFrame, bank_ids: list[str] | None = None,
+                     zero_divisor: float | None = None) -> DataFrame:
     """Volume, transactions, customers, weighted mean value, mean quality and active
-    banks per calendar month."""
+    banks per calendar month. A month without transactions has no mean value, or
+    ``zero_divisor`` when one is given (dashboards often show 0)."""
     d = F.col("transaction_date")
     agg = only_banks(daily, bank_ids).groupBy(F.year(d).cast("int").alias("year"),
                                               F.month(d).cast("int").alias("month")).agg(
@@ -33,7 +35,8 @@ def monthly_measures(daily: DataFrame, bank_ids: list[str] | None = None) -> Dat
         F.count_distinct("bank_id").cast("long").alias("active_banks"))
     tx = F.col("total_transactions")
     return agg.select("year", "month", "total_volume", "total_transactions", "total_customers",
-                      F.when(tx != 0, F.col("total_volume").cast("double") / tx).alias("avg_transaction_value"),
+                      F.when(tx != 0, F.col("total_volume").cast("double") / tx)
+                      .otherwise(F.lit(zero_divisor).cast("double")).alias("avg_transaction_value"),
                       "avg_data_quality", "active_banks")
 
 
