@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import ntz_literal
 from ledgerline.functions.rounding import ratio_round
+from ledgerline.operators.joins import join_small
 
 DAY_KEY = ("bank_id", "transaction_date")
 
@@ -43,7 +44,7 @@ def exact_median(rows: DataFrame, key=DAY_KEY, value: str = "amount",
                .where((F.col("_start") <= F.col("_t.rank")) & (F.col("_t.rank") <= F.col("_end")))
                .select(*key, "_b", F.col("_t.which").alias("_which"),
                        (F.col("_t.rank") - F.col("_start") + 1).alias("_offset")))
-    inside = counts.join(targets.select(*key, "_b").distinct(), [*key, "_b"], "left_semi")
+    inside = join_small(counts, targets.select(*key, "_b").distinct(), [*key, "_b"], "left_semi")
     within = Window.partitionBy(*key, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding,
                                                                         Window.currentRow)
     placed = inside.withColumn("_vend", F.sum("_c").over(within))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.config import DEFAULT_NOW
 from ledgerline.functions.parsing import file_name
 from ledgerline.operators import maintenance
+from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.quality import file_quality_scores
 from ledgerline.plans.loads import LOAD_COLUMNS, LOADED_SCHEMA, _earliest_per_key, load_candidates
 from ledgerline.schemas import RAW_FILE_SCHEMA
@@ -39,9 +40,10 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 def one_copy_per_file(batch: DataFrame) -> DataFrame:
     """Lines of one copy of each daily file: when a file name arrives under several
-    paths in a micro-batch, only the lines of its first path are kept."""
+    paths in a micro-batch, only the lines of its first path are kept. The list of
+    first paths (one row per file) is broadcast, so a large file is never shuffled."""
     first = batch.groupBy("source_file").agg(F.min("_path").alias("_path"))
-    return batch.join(first, ["source_file", "_path"], "left_semi").drop("_path")
+    return batch.join(bounded_broadcast(first), ["source_file", "_path"], "left_semi").drop("_path")
 
 
 def _key(batch_id: int) -> str:
