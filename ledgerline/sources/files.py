@@ -40,14 +40,10 @@ def read_daily_files(spark: SparkSession, paths: list[str], null_value: str = ""
     return df.withColumn("source_file", file_name(F.col("_metadata.file_path")))
 
 
-def write_daily_files(lines: DataFrame, folder: str, null_value: str = "", splits: int = 4) -> str:
-    """Write lines as daily files, one folder per source_file value.
-
-    Lines are spread over ``splits`` tasks per file by a hash of their id, so a file
-    holding a large share of the lines is written by several tasks (one part each).
-    """
-    salt = F.pmod(F.xxhash64("transaction_id", "source_file"), F.lit(splits))
-    (lines.repartition("source_file", salt).write.mode("errorifexists").options(**DAILY_FILE_OPTIONS)
+def write_daily_files(lines: DataFrame, folder: str, null_value: str = "") -> str:
+    """Write lines as daily files, one folder per source_file value holding one CSV
+    file, as a producer delivers them (a daily file is one file, so one task writes it)."""
+    (lines.repartition("source_file").write.mode("errorifexists").options(**DAILY_FILE_OPTIONS)
      .option("nullValue", null_value).option("quoteAll", "true").partitionBy("source_file").csv(folder))
     return folder
 

@@ -34,8 +34,11 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
               .option("nullValue", null_value).option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.csv(path).withColumn("_path", F.col("_metadata.file_path"))
-            .withColumn("source_file", file_name(F.col("_path"))))
+    # A copy of a daily file is its path up to the file name: the file itself, or the
+    # folder of that name when the file is stored as several parts.
+    copy = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*transactions_[0-9]{4}-[0-9]{2}-[0-9]{2}_[^/]*\.csv)", 1)
+    return (reader.csv(path).withColumn("_path", copy)
+            .withColumn("source_file", file_name(F.col("_metadata.file_path"))))
 
 
 def one_copy_per_file(batch: DataFrame) -> DataFrame:
@@ -65,13 +68,15 @@ def _write_batch(spark: SparkSession, rows: DataFrame, state: str, kind: str, ba
 
 
 def stream_daily_aggregates(spark: SparkSession, files_path: str, warehouse_dir: str, state_dir: str,
-                            now: datetime = DEFAULT_NOW, max_files_per_trigger: int | None = None,
-                            trigger_available_now: bool = True, null_value: str = "") -> DataFrame:
+                            now: datetime = DEFAULT_NOW, trigger_available_now: bool = True,
+                            null_value: str = "") -> DataFrame:
     """Maintain the fact table's bank-days from arriving files, first write winning.
 
     Each micro-batch turns its lines into bank-day candidates per run date, keeps the
     earliest run date per bank-day, drops bank-days already stored or loaded by an
-    earlier batch and appends the rest. Files are expected in run-date order.
+    earlier batch and appends the rest. Run dates are expected to arrive in order and
+    each with all its files at once; a trigger takes every file that has arrived, so a
+    run date is never split between micro-batches.
     Returns everything loaded so far, with the run date that loaded it.
     """
     stored = read_table(spark, warehouse_dir, "daily_bank_aggregates").select(*maintenance.DAILY_KEY)
@@ -85,7 +90,7 @@ def stream_daily_aggregates(spark: SparkSession, files_path: str, warehouse_dir:
         _write_batch(spark, new.select(*LOAD_COLUMNS, F.col("run_date").alias("loaded_by")), state_dir,
                      "loaded", batch_id)
 
-    _run(file_stream(spark, files_path, max_files_per_trigger, null_value), apply, f"{state_dir}/checkpoint",
+    _run(file_stream(spark, files_path, None, null_value), apply, f"{state_dir}/checkpoint",
          trigger_available_now)
     loaded = commits.read_committed(spark, state_dir, "loaded")
     return spark.createDataFrame([], LOADED_SCHEMA) if loaded is None else loaded.select(*LOAD_COLUMNS, "loaded_by")
