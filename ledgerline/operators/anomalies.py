@@ -162,12 +162,11 @@ def upsert_anomalies(stored: DataFrame, detected: DataFrame, new_id_base: int) -
     key = list(ANOMALY_KEY)
     fresh = detected.select(*key, F.col("z_score").alias("_z"), F.col("anomaly_description").alias("_desc"),
                             F.col("detected_at").alias("_at"))
+    hit = F.col("_at").isNotNull()
+    refreshed = {"z_score": F.col("_z"), "anomaly_description": F.col("_desc"), "detected_at": F.col("_at")}
     updated = stored.join(fresh, key, "left").select(
-        *[F.coalesce(F.col("_z"), F.col("z_score")).alias("z_score") if c == "z_score"
-          else F.when(F.col("_at").isNotNull(), F.col("_desc")).otherwise(F.col(c)).alias(c)
-          if c == "anomaly_description"
-          else F.coalesce(F.col("_at"), F.col("detected_at")).alias("detected_at") if c == "detected_at"
-          else F.col(c) for c in stored.columns])
+        *[F.when(hit, refreshed[c]).otherwise(F.col(c)).alias(c) if c in refreshed else F.col(c)
+          for c in stored.columns])
     new = detected.join(stored.select(*key).distinct(), key, "left_anti")
     numbered = new.withColumn(
         "id", (F.lit(new_id_base) + F.row_number().over(Window.orderBy(*key))).cast("long"))

@@ -183,9 +183,12 @@ def deduplicate_transactions(spark: SparkSession, warehouse_dir: str, now: datet
     return _batch(spark, warehouse_dir, now).deduplicated
 
 
-def amount_outliers(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """Deduplicated transactions more than three sample deviations from their bank's mean."""
-    return _batch(spark, warehouse_dir, now).outliers
+def amount_outliers(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
+                    threshold: float = DEFAULT_CONFIG.anomaly_threshold_std) -> DataFrame:
+    """Deduplicated transactions more than ``threshold`` (default three) sample
+    deviations from their bank's mean."""
+    config = DEFAULT_CONFIG.with_(anomaly_threshold_std=threshold)
+    return TransactionBatch.from_warehouse(spark, warehouse_dir, now, config).outliers
 
 
 def quality_report(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,

@@ -272,3 +272,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == {"TXN00000000": datetime(2025, 3, 9, 2, 30), "TXN00000001": datetime(2025, 7, 15)}
+
+
+def test_exact_rounding_rules(spark):
+    from ledgerline.functions.rounding import ratio_round
+    df = spark.createDataFrame([(Decimal("1.005"), 1), (Decimal("1.015"), 1), (Decimal("2.5"), 2), (Decimal("5"), 0),
+                                (Decimal("-1.005"), 1), (Decimal("10"), 3)], "n decimal(10,3), d long")
+    got = [tuple(r) for r in df.select(ratio_round(F.col("n"), F.col("d"), 2, "half_even"),
+                                       ratio_round(F.col("n"), F.col("d"), 2, "half_up")).collect()]
+    assert got == [(Decimal("1.00"), Decimal("1.01")), (Decimal("1.02"), Decimal("1.02")),
+                   (Decimal("1.25"), Decimal("1.25")), (None, None),
+                   (Decimal("-1.00"), Decimal("-1.01")), (Decimal("3.33"), Decimal("3.33"))]
