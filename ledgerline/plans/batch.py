@@ -92,6 +92,11 @@ class TransactionBatch:
     def daily(self) -> DataFrame:
         return aggregates.full_daily_aggregates(self.normal, self.quality_score, self.now)
 
+    def release(self) -> None:
+        """Drop the cached deduplicated rows once every output has been written."""
+        if "deduplicated" in self.__dict__:
+            self.deduplicated.unpersist()
+
     def cleaning_funnel(self) -> DataFrame:
         """Per source file: lines surviving each stage of the batch."""
         stages = self.tagged.groupBy("source_file").agg(
@@ -215,6 +220,7 @@ def process_transactions(spark: SparkSession, warehouse_dir: str, now: datetime
     batch = _batch(spark, warehouse_dir, now, stage=True)
     cleaning.ensure_processable(spark, batch.raw)
     paths = batch.save_results(output_dir or run_folder(spark, "processed"))
+    batch.release()
     return spark.read.parquet(paths["aggregates_parquet"])
 
 
