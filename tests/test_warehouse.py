@@ -67,3 +67,13 @@ def test_date_hierarchy_levels_sum_to_total(spark, small_dir):
     df = reports.date_hierarchy(spark, small_dir)
     totals = {r.level: r.v for r in df.groupBy("level").agg(F.sum("total_volume").alias("v")).collect()}
     assert len(set(totals.values())) == 1 and set(totals) == {"total", "year", "quarter", "month", "week", "day"}
+
+
+def test_created_tables_have_declared_schemas_and_seeds(spark, small_dir):
+    from ledgerline import schemas
+    counts = {r.table_name: (r.rows, r.columns) for r in warehouse.create_warehouse_tables(spark, small_dir).collect()}
+    profiles = duck_for(small_dir).execute("SELECT count(*) FROM bank_profiles").fetchall()[0][0]
+    assert counts["bank_profiles"] == (profiles, len(schemas.BANK_PROFILES_SCHEMA.fields))
+    assert counts["data_quality_log"][0] == profiles
+    assert counts["daily_bank_aggregates"] == (0, len(schemas.DAILY_SCHEMA.fields))
+    assert counts["monthly_bank_summary"][0] == 0 and counts["transaction_anomalies"][0] == 0
