@@ -150,8 +150,9 @@ class TransactionBatch:
         return paths
 
 
-def _batch(spark: SparkSession, warehouse_dir: str, now: datetime, stage: bool = True) -> TransactionBatch:
-    return TransactionBatch.from_warehouse(spark, warehouse_dir, now, stage=stage)
+def _batch(spark: SparkSession, warehouse_dir: str, now: datetime, stage: bool = True,
+           config: ProcessingConfig = DEFAULT_CONFIG) -> TransactionBatch:
+    return TransactionBatch.from_warehouse(spark, warehouse_dir, now, config, stage=stage)
 
 
 def schema_check(spark: SparkSession, warehouse_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -167,25 +168,28 @@ def null_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return cleaning.null_profile(read_table(spark, warehouse_dir, "raw_transactions"))
 
 
-def clean_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def clean_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
+                       config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed, validated transactions, written as a typed Parquet table and read back."""
-    batch = _batch(spark, warehouse_dir, now)
+    batch = _batch(spark, warehouse_dir, now, config=config)
     path = f"{run_folder(spark, 'clean')}/clean_transactions.parquet"
     batch.clean.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def rejected_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def rejected_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
+                          config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw lines cleaning drops, with the reason, written to a quarantine table."""
-    batch = _batch(spark, warehouse_dir, now)
+    batch = _batch(spark, warehouse_dir, now, config=config)
     path = f"{run_folder(spark, 'quarantine')}/rejected_transactions.parquet"
     batch.rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def deduplicate_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def deduplicate_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
+                             config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """One clean transaction per bank, customer, amount and timestamp."""
-    return _batch(spark, warehouse_dir, now).deduplicated
+    return _batch(spark, warehouse_dir, now, config=config).deduplicated
 
 
 def amount_outliers(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
@@ -197,16 +201,18 @@ def amount_outliers(spark: SparkSession, warehouse_dir: str, now: datetime = DEF
 
 
 def quality_report(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
-                   output_dir: str | None = None) -> DataFrame:
+                   output_dir: str | None = None,
+                   config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The one-row quality report of the raw table as one batch, also written as JSON."""
-    report = _batch(spark, warehouse_dir, now, stage=True).report
+    report = _batch(spark, warehouse_dir, now, stage=True, config=config).report
     files.write_json_rows(report, f"{output_dir or run_folder(spark, 'report')}/quality_report.json")
     return report
 
 
-def cleaning_funnel(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
+                    config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines surviving each processing stage, per source file."""
-    return _batch(spark, warehouse_dir, now, stage=True).cleaning_funnel()
+    return _batch(spark, warehouse_dir, now, stage=True, config=config).cleaning_funnel()
 
 
 def file_quality_scores(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -215,28 +221,32 @@ def file_quality_scores(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def process_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
-                         output_dir: str | None = None) -> DataFrame:
+                         output_dir: str | None = None,
+                         config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bank-day aggregates of the processed batch; saves aggregates, report and outliers."""
-    batch = _batch(spark, warehouse_dir, now, stage=True)
+    batch = _batch(spark, warehouse_dir, now, stage=True, config=config)
     cleaning.ensure_processable(spark, batch.raw)
     paths = batch.save_results(output_dir or run_folder(spark, "processed"))
     batch.release()
     return spark.read.parquet(paths["aggregates_parquet"])
 
 
-def type_breakdown(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def type_breakdown(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
+                   config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Count and volume per bank, day and transaction type of the processed batch."""
-    return _batch(spark, warehouse_dir, now).type_breakdown()
+    return _batch(spark, warehouse_dir, now, config=config).type_breakdown()
 
 
-def bank_day_type_volumes(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def bank_day_type_volumes(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
+                          config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Measured volume per transaction type and bank-day of the processed batch."""
-    return aggregates.measured_type_volumes(_batch(spark, warehouse_dir, now).normal)
+    return aggregates.measured_type_volumes(_batch(spark, warehouse_dir, now, config=config).normal)
 
 
-def approx_daily_aggregates(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+def approx_daily_aggregates(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
+                            config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bank-day aggregates with sketch-based median and distinct customers."""
-    return _batch(spark, warehouse_dir, now).approx_daily()
+    return _batch(spark, warehouse_dir, now, config=config).approx_daily()
 
 
 def _funnel_sql() -> str:
