@@ -53,3 +53,14 @@ def test_batch_outputs_run_without_python(spark):
     for df in (b.clean, b.deduplicated, b.daily, b.cleaning_funnel(), dashboard.dash.customer_retention(b.deduplicated)):
         text = plan_text(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_join_beyond_the_broadcast_bound_still_joins(spark):
+    from ledgerline.operators.joins import join_small
+    big = spark.range(0, 1000).selectExpr("id % 10 AS k", "id")
+    small = spark.range(0, 10).selectExpr("id AS k", "id * 2 AS v")
+    broadcast = join_small(big, small, "k", "inner", max_rows=100)
+    shuffled = join_small(big, small, "k", "inner", max_rows=5)
+    assert "BroadcastHashJoin" in plan_text(broadcast)
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+    assert shuffled.count() == 1000
