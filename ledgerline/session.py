@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -42,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[|$)", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="ledgerline-")
     sc.setCheckpointDir(folder)
@@ -50,11 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the shared folder for one run's outputs."""
-    base = shared_dir(spark)
-    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" not in base:
-        os.makedirs(os.path.join(base, name), exist_ok=True)
-    return f"{base}/{name}"
+    """The path of a new folder under the shared folder for one run's outputs.
+
+    The folder does not exist yet; Spark's writers create it where the data goes.
+    """
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
