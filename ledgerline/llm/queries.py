@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, line_dedup, near_duplicates, quality_rules
+from ledgerline.llm import byte_bpe, decontamination, line_dedup, near_duplicates, quality_rules, warc
 from ledgerline.llm.text import read_corpus
+from ledgerline.session import run_folder
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +34,24 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a passage of a benchmark item."""
     return decontamination.contaminated(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to WARC archives and read back: each page's payload and record type."""
+    path = run_folder(spark, "archives")
+    warc.write_archives(read_corpus(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        F.expr("nullif(regexp_extract(record_id, '^<urn:page:(-?[0-9]+)>$', 1), '')").cast("long").alias("page_id"),
+        F.coalesce(F.length("payload").cast("long"), F.col("payload_bytes")).alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        F.expr("nullif(regexp_extract(refers_to, '^<urn:page:(-?[0-9]+)>$', 1), '')").cast("long").alias("refers_to"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every text encoded to byte-level BPE ids and decoded again, with digests of both."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode(byte_bpe.encode(read_corpus(spark, folder, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -71,3 +71,10 @@ def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi", max_broadc
     """
     ids = F.broadcast(ids) if ids.count() <= max_broadcast else ids.hint("shuffle_hash")
     return docs.join(ids.select(F.col("doc_id").alias("_doc_id")), F.col("doc_id") == F.col("_doc_id"), how)
+
+
+def small_batches(batches, rows: int = 500):
+    """The same Arrow batches in pieces of few rows, so a task holds few long texts at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
