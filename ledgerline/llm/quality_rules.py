@@ -108,3 +108,10 @@ def ablations(ledger: DataFrame, policies: Iterable[str] = tuple(POLICIES)) -> D
         F.sum("n").alias("documents"),
         F.sum(F.when(hit.bitwiseAND(F.col("c.bit")) != 0, F.col("n")).otherwise(0)).alias("failed"),
         F.sum(F.when(hit == F.col("c.bit"), F.col("n")).otherwise(0)).alias("only_reason"))
+
+
+def accepted(docs: DataFrame, policy: str) -> DataFrame:
+    """The documents that pass a policy, with their columns. Rows without doc_id are judged too."""
+    # The ledger carries its key along unread, so the whole row can be the key: no join back.
+    ledger = rule_ledger(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"))
+    return ledger.where(passes(policy)).select("doc_id.*")

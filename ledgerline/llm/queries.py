@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, decontamination, line_dedup, near_duplicates, quality_rules, warc
+from ledgerline.llm import (byte_bpe, chat_format, decontamination, language_id, license_scan, line_dedup,
+                            near_duplicates, quality_rules, warc, weak_quality)
 from ledgerline.llm.text import read_corpus
 from ledgerline.session import run_folder
 
@@ -55,3 +56,26 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | N
     ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that never saw a quarter of them."""
+    docs = read_corpus(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    tagger = language_id.fit(language_id.training_sample(docs.where(~held_out)))
+    return language_id.predict(docs, tagger).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from heuristic labellers."""
+    return weak_quality.classify(read_corpus(spark, folder, "documents"))
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Transcripts of the conversations that are no beginning of a longer one."""
+    return chat_format.transcripts(read_corpus(spark, folder, "conversations"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices that documents contain."""
+    return license_scan.license_notices(read_corpus(spark, folder, "documents"))
