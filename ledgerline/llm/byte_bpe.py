@@ -47,7 +47,7 @@ BYTES = [bytes((byte,)) for byte in range(256)]
 class Transducer:
     """Reads the bytes of one match of the split pattern and emits token ids."""
 
-    MAX_TRANSITIONS = 300_000  # then the tables start anew; they fill again with what is in use
+    MAX_TRANSITIONS = 500_000  # then the tables start anew; they fill again with what is in use
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -62,6 +62,7 @@ class Transducer:
         start = ((b"", None, ()),)
         self.numbers, self.states = {start: 0}, [start]
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by 256 * state + byte
+        self.ends: dict[int, tuple[int, ...]] = {}  # the same for the last byte, which leads to no state
 
     def _halves(self, token: int) -> tuple[bytes, bytes] | None:
         """The two parts whose merge made a token; none for a single byte."""
@@ -90,16 +91,20 @@ class Transducer:
             else:
                 return True
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        heads, following = [], None
+    def _end(self, state: int, byte: int) -> tuple[int, ...]:
+        """The tokens still to emit if the text ends after ``byte``: one token can be the last."""
         for read, last, pending in self.states[state]:
-            read += BYTES[byte]
-            if read in self.prefixes:
-                heads.append((read, last, pending))
-            if following is None and (token := self.ranks.get(read)) is not None:
-                if last is None or self.may_follow(last, token):
-                    following = (b"", token, (*pending, token))  # the one last token here
-        heads.append(following)
+            token = self.ranks.get(read + BYTES[byte])
+            if token is not None and (last is None or self.may_follow(last, token)):
+                end = self.ends[256 * state + byte] = (*pending, token)
+                return end
+        raise ValueError("the vocabulary lacks a byte")
+
+    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        heads = [(longer, last, pending) for read, last, pending in self.states[state]
+                 if (longer := read + BYTES[byte]) in self.prefixes]
+        path = self.ends.get(256 * state + byte) or self._end(state, byte)
+        heads.append((b"", path[-1], path))
         agreed, oldest = 0, heads[0][2]
         while agreed < len(oldest) and all(head[2][agreed:agreed + 1] == oldest[agreed:agreed + 1] for head in heads):
             agreed += 1
@@ -114,14 +119,15 @@ class Transducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return (whole,)
-        if len(self.steps) > self.MAX_TRANSITIONS:
+        if len(self.steps) + len(self.ends) > self.MAX_TRANSITIONS:
             self._restart()
         out, state, steps = [], 0, self.steps
-        for byte in piece:
+        for byte in piece[:-1]:
             state, emitted = steps.get(256 * state + byte) or self._step(state, byte)
             if emitted:
                 out += emitted
-        return (*out, *self.states[state][-1][2])
+        end = 256 * state + piece[-1]
+        return (*out, *(self.ends.get(end) or self._end(state, piece[-1])))
 
 
 def merged(piece: bytes, ranks: dict[bytes, int], parts_left: int = 1) -> list[bytes]:
