@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading and trailing white space (space, tab, line breaks) around ids and amounts.
 _EDGE_SPACE = r"^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$"
 # A plain decimal: optional minus sign, digits, optionally a point and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Accepted timestamp layouts: 'yyyy-MM-dd HH:mm:ss' or a bare 'yyyy-MM-dd'.
-_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]))?$"
+_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]))?\z"
 # Daily file names: transactions_{yyyy-MM-dd}_{feed}.csv
 FILE_NAME = r"(transactions_([0-9]{4}-[0-9]{2}-[0-9]{2})_[^/]*\.csv)"
 
@@ -33,7 +35,8 @@ def parse_amount(text: Column) -> Column:
     """
     stripped = strip_space(text)
     value = stripped.try_cast("decimal(38,18)")
-    huge = F.when(stripped.startswith("-"), F.lit(-1e20)).otherwise(F.lit(1e20)).cast("decimal(38,18)")
+    largest = Decimal("9" * 20)
+    huge = F.when(stripped.startswith("-"), F.lit(-largest)).otherwise(F.lit(largest)).cast("decimal(38,18)")
     return F.when(is_plain_decimal(text), F.coalesce(value, huge))
 
 

@@ -111,7 +111,7 @@ def _baseline_flags(tested: DataFrame) -> DataFrame:
     m = s.cast("double") / n.cast("double")
     sd = F.sqrt(v.cast("double")) / n.cast("double")
     z = F.abs(x.cast("double") - m) / sd
-    flagged = tested.where((n >= 10) & (v > 0) & beyond(x, n, s, q, 2.0))
+    flagged = tested.where((v > 0) & beyond(x, n, s, q, 2.0))
     z_score = F.round(z, 4).cast("decimal(8,4)")
     m2 = ratio_round(s, n, 2, "half_up", 15)
     sd2 = F.round(sd, 2).cast("decimal(15,2)")

@@ -154,7 +154,10 @@ def bank_performance_ranking(daily: DataFrame, profiles: DataFrame, as_of: date)
         F.sum("transaction_count").cast("long").alias("lifetime_transactions"),
         _mean("avg_transaction_value").alias("avg_transaction_value"),
         F.sum("unique_customers").cast("long").alias("total_customer_interactions"),
-        _mean("data_quality_score").alias("avg_data_quality"))
+        _mean("data_quality_score").alias("avg_data_quality"),
+        # Doubles of equal means can differ in the last place; an exact quotient ranks ties alike.
+        (F.sum("data_quality_score").cast("decimal(26,2)") / F.count("data_quality_score").cast("decimal(11,0)"))
+        .alias("exact_quality"))
     joined = per_bank.join(profiles.select("bank_id", "bank_name", "bank_type", "regulatory_tier"),
                            "bank_id", "inner")
     return joined.select(
@@ -162,7 +165,7 @@ def bank_performance_ranking(daily: DataFrame, profiles: DataFrame, as_of: date)
         "lifetime_total_volume", "avg_daily_volume", "lifetime_transactions", "avg_transaction_value",
         "total_customer_interactions", "avg_data_quality",
         rank_desc("lifetime_total_volume").alias("volume_rank"),
-        rank_desc("avg_data_quality").alias("quality_rank"),
+        rank_desc("exact_quality").alias("quality_rank"),
         rank_desc("total_customer_interactions").alias("customer_reach_rank"))
 
 

@@ -17,7 +17,7 @@ from ledgerline.config import DEFAULT_CONFIG, DEFAULT_NOW, ProcessingConfig
 from ledgerline.operators import aggregates, cleaning, outliers, quality
 from ledgerline.session import run_folder
 from ledgerline.sources import files
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, stored_table
 
 
 class TransactionBatch:
@@ -121,12 +121,12 @@ class TransactionBatch:
             F.count(F.lit(1)).cast("long").alias("transaction_count"),
             F.sum("amount").cast("decimal(20,2)").alias("total_volume"))
 
-    def approx_daily(self, median_accuracy: int = 10000, sketch_log_k: int = 16) -> DataFrame:
+    def approx_daily(self, median_accuracy: int = 10000, sketch_log_k: int = 14) -> DataFrame:
         """Bank-day volume and count, with a sketch median and distinct customer count.
 
         Both sketches merge map-side, so a huge bank-day never needs all its values in
-        one place. The HLL sketch at log-k 16 is exact in its coupon modes (small
-        counts) and has about 0.4 % relative error beyond.
+        one place. The theta sketch is exact up to 2 ** sketch_log_k customers and
+        has a relative error of about 1 % beyond.
         """
         rows = aggregates.with_day(self.normal)
         agg = rows.groupBy("bank_id", "transaction_date").agg(
@@ -134,7 +134,7 @@ class TransactionBatch:
             F.count(F.lit(1)).cast("long").alias("transaction_count"),
             F.percentile_approx("amount", 0.5, median_accuracy).cast("decimal(12,2)")
             .alias("approx_median_value"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch_log_k)).cast("long")
+            F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", sketch_log_k)).cast("long")
             .alias("approx_unique_customers"))
         return agg
 
@@ -157,7 +157,7 @@ def _batch(spark: SparkSession, warehouse_dir: str, now: datetime, stage: bool =
 
 def schema_check(spark: SparkSession, warehouse_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Problems that stop a batch: missing required columns, no rows."""
-    raw = read_table(spark, warehouse_dir, "raw_transactions")
+    raw = stored_table(spark, warehouse_dir, "raw_transactions")
     if columns is not None:
         raw = raw.select(*columns)
     return cleaning.schema_errors(spark, raw)
@@ -225,7 +225,7 @@ def process_transactions(spark: SparkSession, warehouse_dir: str, now: datetime
                          config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bank-day aggregates of the processed batch; saves aggregates, report and outliers."""
     batch = _batch(spark, warehouse_dir, now, stage=True, config=config)
-    cleaning.ensure_processable(spark, batch.raw)
+    cleaning.ensure_processable(spark, stored_table(spark, warehouse_dir, "raw_transactions"))
     paths = batch.save_results(output_dir or run_folder(spark, "processed"))
     batch.release()
     return spark.read.parquet(paths["aggregates_parquet"])

@@ -63,7 +63,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     out = df.select(*cols)
     if single_file:
         out = out.repartition(1)
-    out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    (out.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

@@ -40,6 +40,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table with the columns it was stored with, for checks of its schema."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` (or a folder of that name) with its declared schema."""
     path = folder.rstrip("/") + f"/{name}.parquet" if not folder.endswith(".parquet") else folder
