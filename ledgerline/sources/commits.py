@@ -5,10 +5,14 @@ or overwritten; an attempt that stopped before its commit row leaves an unused f
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "kind string, key string, path string, at long"
 
 
 def new_path(state: str, kind: str, key: str) -> str:
@@ -16,20 +20,33 @@ def new_path(state: str, kind: str, key: str) -> str:
     return f"{state}/{kind}/{key}-{uuid.uuid4().hex[:12]}"
 
 
+def record(spark: SparkSession, state: str, entries: list[tuple[str, str, str]]) -> None:
+    """Append (kind, key, path) entries to the log in one file, so all of them count or none."""
+    now = time.time_ns()
+    rows = [(*entry, now + place) for place, entry in enumerate(entries)]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state}/_commits")
+
+
+def recorded(spark: SparkSession, state: str, *kinds: str) -> list[Row]:
+    """The log's entries of these kinds, oldest first; none if nothing was committed yet."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{state}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(log.where(F.col("kind").isin(*kinds)).collect(), key=lambda r: (r["at"] or 0, r["path"]))
+
+
 def commit(spark: SparkSession, state: str, kind: str, keys: list[str], path: str) -> None:
     """Record that ``path`` holds the finished output for ``keys``."""
-    spark.createDataFrame([(kind, k, path) for k in keys], "kind string, key string, path string") \
-        .coalesce(1).write.mode("append").parquet(f"{state}/_commits")
+    record(spark, state, [(kind, key, path) for key in keys])
 
 
 def committed(spark: SparkSession, state: str, kind: str) -> dict[str, str]:
     """Finished outputs of one kind: key -> path (the first commit wins on a replay)."""
-    try:
-        rows = spark.read.parquet(f"{state}/_commits").where(f"kind = '{kind}'").collect()
-    except AnalysisException:
-        return {}
     out: dict[str, str] = {}
-    for r in sorted(rows, key=lambda r: r["path"]):
+    for r in recorded(spark, state, kind):
         out.setdefault(r["key"], r["path"])
     return out
 

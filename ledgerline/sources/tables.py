@@ -1,18 +1,19 @@
 """Warehouse tables stored as Parquet, read with their declared schemas.
 
-A warehouse has a read-only source folder (the tables as earlier runs left them) and a
-work folder where a run writes new versions; reads return the newest version.
+A warehouse has a read-only source folder (the tables as they were delivered) and a work
+folder where jobs write new versions; reads return the newest version. The work folder's
+commit log names the files of every version, so a later process that opens the same work
+folder goes on from there.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import TABLE_SCHEMAS
 from ledgerline.session import run_folder
+from ledgerline.sources import commits
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -54,18 +55,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(df, name) if name in TABLE_SCHEMAS else df
 
 
+VERSION, PART = "table-version", "table-part"
+
+
 class Warehouse:
-    """Tables of one warehouse: the stored versions plus what this run has written.
+    """Tables of one warehouse: those of the source folder plus what jobs have written.
 
     A table is a list of Parquet parts. Appends add a part instead of rewriting the
-    table; a new version replaces the list.
+    table; a new version replaces the list. ``work_dir`` reopens the work folder of an
+    earlier run; without it a fresh one is made. One job at a time may write to a folder.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, work_dir: str | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self._work_dir = work_dir
-        self._parts: dict[str, list[str]] = {}
 
     @property
     def work_dir(self) -> str:
@@ -74,36 +78,32 @@ class Warehouse:
         return self._work_dir
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._parts:
-            return read_table(self.spark, self.source_dir, name)
-        frames = [conform(self.spark.read.parquet(p), name) if name in TABLE_SCHEMAS
-                  else self.spark.read.parquet(p) for p in self._parts[name]]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+        parts: list[str] = []
+        from_source = True
+        for change in commits.recorded(self.spark, self._work_dir, VERSION, PART) if self._work_dir else ():
+            if change["key"] == name:
+                from_source = from_source and change["kind"] == PART
+                parts = [*parts, change["path"]] if change["kind"] == PART else [change["path"]]
+        out = read_table(self.spark, self.source_dir, name) if from_source else None
+        for path in parts:
+            part = self.spark.read.parquet(path)
+            part = conform(part, name) if name in TABLE_SCHEMAS else part
+            out = part if out is None else out.unionByName(part)
         return out
 
-    def _new_path(self, name: str) -> str:
-        return f"{self.work_dir}/{name}/part-{uuid.uuid4().hex[:12]}"
-
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the new current version of ``name``; returns its path.
 
         A new version never overwrites the one it was computed from.
         """
-        path = self._new_path(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._parts[name] = [path]
+        path = commits.new_path(self.work_dir, name, "part")
+        df.write.mode("errorifexists").partitionBy(*partition_by or ()).parquet(path)
+        commits.record(self.spark, self.work_dir, [(VERSION, name, path)])
         return path
 
-    def append(self, name: str, rows: DataFrame) -> str:
-        """Add ``rows`` to table ``name`` as a new part."""
-        if name not in self._parts:
-            self._parts[name] = [f"{self.source_dir}/{name}.parquet"]
-        path = self._new_path(name)
-        conform(rows, name).write.mode("errorifexists").parquet(path)
-        self._parts[name].append(path)
-        return path
+    def append(self, tables: dict[str, DataFrame]) -> None:
+        """Add rows to tables as new parts; readers see all of the parts or none."""
+        paths = {name: commits.new_path(self.work_dir, name, "part") for name in tables}
+        for name, rows in tables.items():
+            conform(rows, name).write.mode("errorifexists").parquet(paths[name])
+        commits.record(self.spark, self.work_dir, [(PART, name, path) for name, path in paths.items()])

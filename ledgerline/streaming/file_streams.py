@@ -20,11 +20,11 @@ from ledgerline.functions.parsing import file_name
 from ledgerline.operators import maintenance
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.quality import file_quality_scores
-from ledgerline.plans.loads import LOAD_COLUMNS, LOADED_SCHEMA, _earliest_per_key, load_candidates
+from ledgerline.plans.loads import LOAD_COLUMNS, LOADED_SCHEMA, _earliest_per_key, load_candidates, publish_loaded
 from ledgerline.schemas import RAW_FILE_SCHEMA
 from ledgerline.sources import commits
 from ledgerline.sources.files import DAILY_FILE_OPTIONS
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import Warehouse
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -69,7 +69,7 @@ def _write_batch(spark: SparkSession, rows: DataFrame, state: str, kind: str, ba
 
 def stream_daily_aggregates(spark: SparkSession, files_path: str, warehouse_dir: str, state_dir: str,
                             now: datetime = DEFAULT_NOW, trigger_available_now: bool = True,
-                            null_value: str = "") -> DataFrame:
+                            null_value: str = "", warehouse: Warehouse | None = None) -> DataFrame:
     """Maintain the fact table's bank-days from arriving files, first write winning.
 
     Each micro-batch turns its lines into bank-day candidates per run date, keeps the
@@ -79,7 +79,8 @@ def stream_daily_aggregates(spark: SparkSession, files_path: str, warehouse_dir:
     run date is never split between micro-batches.
     Returns everything loaded so far, with the run date that loaded it.
     """
-    stored = read_table(spark, warehouse_dir, "daily_bank_aggregates").select(*maintenance.DAILY_KEY)
+    wh = warehouse or Warehouse(spark, warehouse_dir)
+    stored = wh.table("daily_bank_aggregates").select(*maintenance.DAILY_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         earlier = _earlier(spark, state_dir, "loaded", batch_id)
@@ -89,6 +90,7 @@ def stream_daily_aggregates(spark: SparkSession, files_path: str, warehouse_dir:
         new = maintenance.insert_if_absent(taken, _earliest_per_key(candidates))
         _write_batch(spark, new.select(*LOAD_COLUMNS, F.col("run_date").alias("loaded_by")), state_dir,
                      "loaded", batch_id)
+        publish_loaded(wh, state_dir, now)
 
     _run(file_stream(spark, files_path, None, null_value), apply, f"{state_dir}/checkpoint",
          trigger_available_now)

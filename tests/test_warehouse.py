@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import warehouse
+from ledgerline.plans import loads, warehouse
+from ledgerline.session import run_folder
+from ledgerline.sources.tables import Warehouse
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 
@@ -35,7 +37,6 @@ def test_csv_roundtrip_keeps_awkward_text(spark, tmp_path):
 
 
 def test_remove_bank_twice_equals_once(spark, small_dir):
-    from ledgerline.sources.tables import Warehouse
     wh = Warehouse(spark, small_dir)
     first = {r["table_name"]: r for r in warehouse.remove_bank(spark, small_dir, "BNK000002", wh).collect()}
     second = {r["table_name"]: r for r in warehouse.remove_bank(spark, small_dir, "BNK000002", wh).collect()}
@@ -48,7 +49,6 @@ def test_remove_bank_twice_equals_once(spark, small_dir):
 
 
 def test_refreshing_an_emptied_month_clears_it(spark, small_dir):
-    from ledgerline.sources.tables import Warehouse
     wh = Warehouse(spark, small_dir)
     daily = wh.table("daily_bank_aggregates")
     march = (F.col("transaction_date") >= "2025-03-01") & (F.col("transaction_date") < "2025-04-01")
@@ -77,3 +77,22 @@ def test_created_tables_have_declared_schemas_and_seeds(spark, small_dir):
     assert counts["data_quality_log"][0] == profiles
     assert counts["daily_bank_aggregates"] == (0, len(schemas.DAILY_SCHEMA.fields))
     assert counts["monthly_bank_summary"][0] == 0 and counts["transaction_anomalies"][0] == 0
+
+
+def test_tables_outlive_the_warehouse_object(spark, small_dir):
+    work = run_folder(spark, "durable")
+
+    def opened():
+        return Warehouse(spark, small_dir, work)
+
+    before = opened().table("daily_bank_aggregates").count()
+    first = loads.daily_load_job(spark, small_dir, warehouse=opened()).count()
+    assert first > 0 and opened().table("daily_bank_aggregates").count() == before + first
+    assert loads.daily_load_job(spark, small_dir, warehouse=opened()).count() == 0
+    warehouse.remove_bank(spark, small_dir, warehouse=opened())
+    assert opened().table("bank_profiles").where("bank_id = 'BNK000002'").isEmpty()
+    logged = opened().table("data_quality_log").count()
+    loaded = loads.daily_backfill(spark, small_dir, warehouse=opened()).count()
+    assert loaded > 0 and opened().table("daily_bank_aggregates").count() == before + first + loaded
+    assert opened().table("data_quality_log").count() == logged + loaded
+    assert loads.daily_backfill(spark, small_dir, warehouse=opened()).isEmpty()
