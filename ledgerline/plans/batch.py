@@ -38,7 +38,8 @@ class TransactionBatch:
 
         A staged batch (the default) writes them once to Parquet in the shared folder:
         every later output reads that table (pruned to its columns) instead of parsing
-        the raw text again, and a lost executor costs a re-read, not a re-parse.
+        the raw text again, and a lost executor costs a re-read, not a re-parse. A job
+        with one output over the lines leaves that copy out.
         """
         tagged = cleaning.tag_rejections(self.raw, self.now, self.config)
         if not self.stage:
@@ -171,7 +172,7 @@ def null_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def clean_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
                        config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed, validated transactions, written as a typed Parquet table and read back."""
-    batch = _batch(spark, warehouse_dir, now, config=config)
+    batch = _batch(spark, warehouse_dir, now, stage=False, config=config)
     path = f"{run_folder(spark, 'clean')}/clean_transactions.parquet"
     batch.clean.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -180,7 +181,7 @@ def clean_transactions(spark: SparkSession, warehouse_dir: str, now: datetime =
 def rejected_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
                           config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw lines cleaning drops, with the reason, written to a quarantine table."""
-    batch = _batch(spark, warehouse_dir, now, config=config)
+    batch = _batch(spark, warehouse_dir, now, stage=False, config=config)
     path = f"{run_folder(spark, 'quarantine')}/rejected_transactions.parquet"
     batch.rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -189,7 +190,7 @@ def rejected_transactions(spark: SparkSession, warehouse_dir: str, now: datetime
 def deduplicate_transactions(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
                              config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """One clean transaction per bank, customer, amount and timestamp."""
-    return _batch(spark, warehouse_dir, now, config=config).deduplicated
+    return cleaning.deduplicate(_batch(spark, warehouse_dir, now, stage=False, config=config).clean)
 
 
 def amount_outliers(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
