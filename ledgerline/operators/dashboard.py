@@ -66,6 +66,16 @@ def market_segment(parameters: DataFrame) -> DataFrame:
     return parameters.select("bank_id", *market_segment_columns(F.col("size_multiplier"), F.col("volatility")))
 
 
+def with_dimensions(daily: DataFrame, profiles: DataFrame, parameters: DataFrame) -> DataFrame:
+    """The fact table's rows as stored, with bank name, market segment and calendar columns."""
+    dims = (profiles.select("bank_id", "bank_name")
+            .join(parameters.select("bank_id", "size_multiplier", "volatility"), "bank_id", "full"))
+    segment, _ = market_segment_columns(F.col("size_multiplier"), F.col("volatility"))
+    return join_small(daily, dims, "bank_id", "left").select(
+        *[F.col(c) for c in daily.columns], "bank_name", *cal.monday_calendar(F.col("transaction_date")),
+        F.when(F.col("size_multiplier").isNotNull(), segment).alias("market_segment"))
+
+
 def dashboard_fact(daily: DataFrame, profiles: DataFrame, parameters: DataFrame) -> DataFrame:
     """The dashboard's daily fact: bank-day measures with name, calendar, type split
     and segment; banks without a profile or parameters keep their rows."""

@@ -113,6 +113,54 @@ def volume_7day_ma(daily: DataFrame, bank_ids: list[str] | None = None, days: in
                           (total.cast("double") / rows).alias("volume_7day_ma"))
 
 
+DATE_COLUMNS = {"transaction_date", "day_of_week", "day_name", "month", "month_name", "quarter", "year", "week_number",
+                "is_weekend"}
+
+
+def measures_by(rows: DataFrame, by: tuple[str, ...] = ("market_segment", "year", "month"),
+                bank_ids: list[str] | None = None, segments: list[str] | None = None,
+                date_from: date | None = None, date_to: date | None = None) -> DataFrame:
+    """The dashboard's measures for each group of ``by``, over the banks, segments and dates asked for.
+
+    ``rows`` are bank-days with their dimensions; no ``by`` column gives the whole system's
+    total, and null is a group of its own. When the groups are months (``year`` and ``month``
+    are the only date columns), each also has the volume of its whole preceding month, which
+    may lie outside the date range, with growth and change since then.
+    """
+    rows = only_banks(rows, bank_ids)
+    if segments is not None:
+        rows = rows.where(F.col("market_segment").isin(*segments))
+    d, kept = F.col("transaction_date"), rows
+    if date_from is not None:
+        kept = kept.where(d >= F.lit(date_from))
+    if date_to is not None:
+        kept = kept.where(d <= F.lit(date_to))
+    volume, transactions = F.col("total_volume"), F.col("total_transactions")
+    groups = kept.groupBy(*by).agg(
+        F.sum("total_volume").cast("decimal(30,2)").alias("total_volume"),
+        F.sum("transaction_count").cast("long").alias("total_transactions"),
+        F.sum("unique_customers").cast("long").alias("total_customers"),
+        F.avg(F.col("data_quality_score").cast("double")).alias("avg_data_quality"),
+        F.count_distinct("bank_id").cast("long").alias("active_banks"),
+        F.count(F.lit(1)).alias("_rows")).where("_rows > 0")
+    measured = groups.select(
+        *by, "total_volume", "total_transactions", "total_customers",
+        F.when(transactions != 0, volume.cast("double") / transactions).alias("avg_transaction_value"),
+        "avg_data_quality", "active_banks")
+    if DATE_COLUMNS.intersection(by) != {"year", "month"}:
+        return measured
+    following = F.add_months(cal.month_start(d), 1)
+    own_month = {"year": F.year(following), "month": F.month(following)}
+    before = rows.groupBy(*[own_month.get(c, F.col(c)).alias(f"_{c}") for c in by]).agg(
+        F.sum("total_volume").cast("decimal(30,2)").alias("previous_volume"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+    previous = F.col("previous_volume")
+    return measured.join(before, same, "left").select(
+        *measured.columns, "previous_volume",
+        F.when(previous != 0, (volume - previous).cast("double") / previous.cast("double")).alias("volume_growth"),
+        (F.coalesce(volume, F.lit(0)) - F.coalesce(previous, F.lit(0))).cast("decimal(30,2)").alias("volume_change"))
+
+
 LEVELS = ("total", "year", "quarter", "month", "week", "day")
 
 
@@ -182,6 +230,27 @@ WITH b AS (SELECT bank_id, CAST(sum(total_volume) AS DECIMAL(30,2)) AS total_vol
 SELECT bank_id, total_volume, CAST(rank() OVER (ORDER BY total_volume DESC) AS INT) AS volume_rank,
        CASE WHEN rank() OVER (ORDER BY total_volume DESC) <= 5 THEN 1 ELSE 0 END AS is_top5
 FROM b""",
+        "measures_by_group": """
+WITH f AS (SELECT d.*, CAST(year(transaction_date) AS INT) AS year, CAST(month(transaction_date) AS INT) AS month,
+                  date_trunc('month', transaction_date) AS m,
+                  CASE WHEN size_multiplier > 1.5 THEN 'Large' WHEN size_multiplier > 1.0 THEN 'Medium'
+                       WHEN size_multiplier IS NOT NULL THEN 'Small' END AS market_segment
+           FROM daily_bank_aggregates d
+           LEFT JOIN (SELECT bank_id, size_multiplier FROM bank_profiles FULL JOIN bank_parameters USING (bank_id)) USING (bank_id)),
+g AS (SELECT market_segment, year, month, m, CAST(sum(total_volume) AS DECIMAL(30,2)) AS total_volume,
+             CAST(sum(transaction_count) AS BIGINT) AS total_transactions,
+             CAST(sum(unique_customers) AS BIGINT) AS total_customers,
+             avg(CAST(data_quality_score AS DOUBLE)) AS avg_data_quality,
+             CAST(count(DISTINCT bank_id) AS BIGINT) AS active_banks
+      FROM f GROUP BY ALL)
+SELECT g.market_segment, g.year, g.month, g.total_volume, g.total_transactions, g.total_customers,
+       CASE WHEN g.total_transactions <> 0 THEN CAST(g.total_volume AS DOUBLE) / g.total_transactions END
+         AS avg_transaction_value,
+       g.avg_data_quality, g.active_banks, p.total_volume AS previous_volume,
+       CASE WHEN p.total_volume <> 0 THEN CAST(g.total_volume - p.total_volume AS DOUBLE) / CAST(p.total_volume AS DOUBLE) END
+         AS volume_growth,
+       CAST(coalesce(g.total_volume, 0) - coalesce(p.total_volume, 0) AS DECIMAL(30,2)) AS volume_change
+FROM g LEFT JOIN g p ON p.market_segment IS NOT DISTINCT FROM g.market_segment AND p.m = g.m - INTERVAL 1 MONTH""",
         "weekend_effect": """
 WITH b AS (
   SELECT bank_id, avg(CAST(total_volume AS DOUBLE)) FILTER (WHERE isodow(transaction_date) >= 6) AS weekend_avg,

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.config import DEFAULT_AS_OF, DEFAULT_NOW, DEFAULT_YEAR_MONTH
-from ledgerline.operators import anomalies, measures, reports
+from ledgerline.operators import anomalies, dashboard, measures, reports
 from ledgerline.sources.tables import read_table
 
 
@@ -111,6 +111,13 @@ def dashboard_measures(spark: SparkSession, warehouse_dir: str, bank_ids: list[s
     return measures.monthly_measures(_daily(spark, warehouse_dir), bank_ids)
 
 
+def measures_by_group(spark: SparkSession, warehouse_dir: str, **options) -> DataFrame:
+    """Dashboard measures under any grouping and filter; ``options`` are those of ``measures.measures_by``."""
+    rows = dashboard.with_dimensions(_daily(spark, warehouse_dir), read_table(spark, warehouse_dir, "bank_profiles"),
+                                     read_table(spark, warehouse_dir, "bank_parameters"))
+    return measures.measures_by(rows, **options)
+
+
 def volume_growth(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Month-over-month volume growth per bank."""
     return measures.volume_growth(_daily(spark, warehouse_dir))
