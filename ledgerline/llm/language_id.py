@@ -177,8 +177,11 @@ def training_sample(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE,
     """A run of words from each of a bounded number of documents per language."""
     mixed = F.xxhash64("doc_id")
     usable = docs.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang", mixed.alias("order"))
-    chosen = usable.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id"))).where(
-        F.col("place") <= docs_per_language)
+    chosen = usable
+    # The first of each of 100 parts of a language come first, so no task gets a whole language.
+    for part in (F.pmod("order", F.lit(100)), F.lit(0)):
+        place = F.row_number().over(Window.partitionBy("lang", part).orderBy("order", "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= docs_per_language).drop("place")
     texts = with_ids(docs.select("doc_id", "lang", "text"), staged(chosen.select("doc_id"), "sample"))
     start = F.pmod(mixed, F.greatest(F.size("words") - words_per_doc, F.lit(0)) + 1).cast("int") + 1
     runs = texts.where("lang is not null").select("doc_id", "lang", words(F.col("text")).alias("words")).select(
