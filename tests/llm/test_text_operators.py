@@ -4,6 +4,7 @@ import collections
 import os
 import re
 import string
+from pathlib import Path
 
 import pytest
 
@@ -113,6 +114,31 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "Apache-2.0"), (2, "MIT")}
 
 
+def test_license_texts_with_other_names_and_words(spark):
+    def full(name):
+        return (Path(license_scan.__file__).parent / "licenses" / f"{name}.txt").read_text()
+
+    # The names, years and works are made up for the test.
+    header = ("Foo is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+              "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")
+    texts = {
+        "Licensed under the MIT License": {"MIT"},
+        "Our book is distributed under the Apache License, Version 2.0": {"Apache-2.0"},
+        "MIT License\n\nCopyright (c) 2031 Ann Example\n\n" + full("MIT").replace("AUTHORS", "WRITERS"): {"MIT"},
+        "Copyright 2031 Foo\n" + full("BSD-3-Clause").replace("REGENTS", "COPYRIGHT HOLDERS").replace("University", "Foo"): {"BSD-3-Clause"},
+        full("BSD-2-Clause"): {"BSD-2-Clause"},
+        "story " * 9000 + full("GPL-3.0-only"): {"GPL-3.0-only"},
+        header: {"GPL-2.0-or-later"},
+        header.replace("General", "Lesser General").replace("version 2", "version 3"): {"LGPL-3.0-or-later"},
+        "# SPDX-License-Identifier: ISC\nimport os": {"ISC"},
+        "Licensed under CC BY-SA 4.0. " + "word " * 50 + "Licensed under the ISC License.": {"CC-BY-SA-4.0", "ISC"},
+        "I read the MIT License yesterday, and the terms of the other one.": set(),
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.license_notices(rows).collect()}
+    assert found == {(i, name) for i, names in enumerate(texts.values()) for name in names}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicates(none).isEmpty() and line_dedup.deduplicate_lines(none).isEmpty()
