@@ -1,6 +1,7 @@
 """The text operators against plain Python on small made-up texts."""
 
 import collections
+import itertools
 import os
 import re
 import string
@@ -96,6 +97,22 @@ def test_two_replaced_words_in_a_passage_leave_a_seed():
                        for mask in decontamination.MASKS for at in range(n - len(mask) + 1))
 
 
+def test_short_benchmark_items_are_found_with_every_allowed_change(spark):
+    # Made-up items of 1 to 13 words; each document has one with some of its words replaced.
+    rows, want = [], set()
+    for n in range(1, 14):
+        item = [f"i{n}w{k}" for k in range(n)]
+        allowed = n - -(-n * 80 // 100) if n >= 8 else 0
+        for changed in itertools.chain(*(itertools.combinations(range(n), k) for k in range(allowed + 2))):
+            text = ["zz" if k in changed else word for k, word in enumerate(item)]
+            if len(changed) <= allowed:
+                want.add((len(rows), n))
+            rows.append((len(rows), " ".join(["before", *text, "after", *text])))
+    items = spark.createDataFrame([(n, " ".join(f"I{n}w{k}" for k in range(n))) for n in range(14)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and {r.start for r in found} == {1}
+
+
 def test_byte_bpe_equals_the_public_encoder_and_round_trips(docs):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_bpe.parse_ranks(byte_bpe.load_ranks(RANKS))
