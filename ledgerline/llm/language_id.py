@@ -6,6 +6,9 @@ words. Forward-backward gives every word's language probabilities with the whole
 into account, so a text that switches languages is labelled word by word. A document's
 language is the one with the largest mean probability over its words.
 
+A word is a run of at most 60 characters without white space. Longer runs, as in languages
+written without spaces, are cut into several words, so the whole text counts.
+
 The model is fitted on a bounded sample: ``DOCS_PER_LANGUAGE`` documents of each language
 and a run of ``WORDS_PER_DOC`` words of each, from which sequences of one to three languages
 are put together. Prediction reads whole texts.
@@ -26,16 +29,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import small_batches, staged, with_ids, words
+from ledgerline.llm.text import small_batches, staged, with_ids
 
 DOCS_PER_LANGUAGE = 400
 WORDS_PER_DOC = 300
+WORD_CHARS = 60
 EDGES = ".,;:!?\"'()[]{}<>#*$%&|-_/\\«»¿¡"
 
 
+def cut(tokens: list[str]) -> list[str]:
+    """The same words, with those of more than ``WORD_CHARS`` characters in consecutive pieces."""
+    if max(map(len, tokens), default=0) <= WORD_CHARS:
+        return tokens
+    return [word[at:at + WORD_CHARS] for word in tokens for at in range(0, len(word), WORD_CHARS)]
+
+
 def features(word: str) -> list[str]:
     """Affixes of 2 and 3 letters, every second inner run of 3 letters, and the word."""
-    marked = f"^{word[:60]}$"
+    marked = f"^{word}$"
     return [marked, marked[:3], marked[:4], marked[-3:], marked[-4:],
             *[marked[i:i + 3] for i in range(2, len(marked) - 4, 2)]]
 
@@ -97,7 +108,7 @@ class Tagger:
     def label(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language and its mean probability of each text."""
         n, found = len(self.languages), [("und", 0.0)] * len(texts)
-        split = [(text or "").split() if n else [] for text in texts]
+        split = [cut((text or "").split()) if n else [] for text in texts]
         self.learn(set(chain.from_iterable(split)))
         scored = []
         for k, tokens in enumerate(split):
@@ -124,7 +135,7 @@ class Tagger:
 
 def fit(samples: list[tuple[str, list[str]]], steps: int = 300, batch: int = 64, span: int = 20, seed: int = 5) -> Tagger:
     """Fit the field on (language, words) by stochastic gradient ascent of its likelihood."""
-    cleaned = [(language, kept) for language, tokens in samples if (kept := [w for w in map(plain, tokens) if w])]
+    cleaned = [(language, kept) for language, tokens in samples if (kept := [w for w in map(plain, cut(tokens)) if w])]
     languages = sorted({language for language, _ in cleaned})
     n = len(languages)
     counts = Counter(f for _, tokens in cleaned for word in set(tokens) for f in features(word))
@@ -183,8 +194,9 @@ def training_sample(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE,
         place = F.row_number().over(Window.partitionBy("lang", part).orderBy("order", "doc_id"))
         chosen = chosen.withColumn("place", place).where(F.col("place") <= docs_per_language).drop("place")
     texts = with_ids(docs.select("doc_id", "lang", "text"), staged(chosen.select("doc_id"), "sample"))
+    words = F.regexp_extract_all("text", F.lit(rf"[^\x20\x09-\x0D]{{1,{WORD_CHARS}}}"), F.lit(0))
     start = F.pmod(mixed, F.greatest(F.size("words") - words_per_doc, F.lit(0)) + 1).cast("int") + 1
-    runs = texts.where("lang is not null").select("doc_id", "lang", words(F.col("text")).alias("words")).select(
+    runs = texts.where("lang is not null").select("doc_id", "lang", words.alias("words")).select(
         "doc_id", "lang", F.slice("words", start, words_per_doc).alias("words"))
     return [(row.lang, row.words) for row in sorted(runs.collect(), key=lambda row: (row.doc_id, row.lang))]
 

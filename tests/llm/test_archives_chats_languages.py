@@ -36,3 +36,11 @@ def test_languages_of_plain_and_switched_texts(spark):
     switched, score = tagger.label([" ".join(english * 2 + german)])[0]
     assert switched == "en" and score < 0.9
     assert language_id.fit([]).label(["a text"]) == [("und", 0.0)]
+
+
+def test_texts_without_spaces_count_to_their_end(spark):
+    english, german = "thehouseandthegardenwithwater", "dashausundderhofmitwasser"
+    tagger = language_id.fit([("en", [english * 40]), ("de", [german * 40])] * 2, steps=40)
+    assert [x[0] for x in tagger.label([english * 3 + german * 30, german * 3 + english * 30])] == ["de", "en"]
+    docs = spark.createDataFrame([(1, "en", "ab " + "x" * 130)], "doc_id long, lang string, text string")
+    assert language_id.training_sample(docs) == [("en", ["ab", "x" * 60, "x" * 60, "x" * 10])]
