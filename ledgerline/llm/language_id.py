@@ -63,18 +63,24 @@ def summed(weights: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return np.column_stack([np.add.reduceat(weights[:, k][rows], starts) for k in range(weights.shape[1])])
 
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scaled forward and backward messages and scales of sequences (step, sequence, label)."""
-    forward, backward = np.empty_like(emissions), np.ones_like(emissions)
-    scales = np.empty(emissions.shape[:2])
-    state = emissions[0]
-    for t in range(len(emissions)):
-        if t:
-            state = (forward[t - 1] @ transitions) * emissions[t]
-        scales[t] = state.sum(axis=1)
-        forward[t] = state / scales[t][:, None]
+def forward_backward(emissions: np.ndarray, transitions: np.ndarray,
+                     lengths: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scaled forward and backward messages and scales of sequences (step, sequence, label).
+
+    ``lengths``, in ascending order, are those of sequences that end before the last step.
+    Each gets its messages from its own steps only; after its end they are one.
+    """
+    forward, backward = np.ones_like(emissions), np.ones_like(emissions)
+    scales = np.ones(emissions.shape[:2])
+    steps = np.arange(len(emissions))
+    ended = np.zeros(len(steps), np.int64) if lengths is None else np.searchsorted(lengths, steps, side="right")
+    for t, k in enumerate(ended):
+        state = (forward[t - 1, k:] @ transitions) * emissions[t, k:] if t else emissions[0, k:]
+        scales[t, k:] = state.sum(axis=1)
+        forward[t, k:] = state / scales[t, k:, None]
     for t in range(len(emissions) - 2, -1, -1):
-        backward[t] = ((emissions[t + 1] * backward[t + 1]) @ transitions.T) / scales[t + 1][:, None]
+        k = ended[t + 1]
+        backward[t, k:] = ((emissions[t + 1, k:] * backward[t + 1, k:]) @ transitions.T) / scales[t + 1, k:, None]
     return forward, backward, scales
 
 
@@ -124,7 +130,8 @@ class Tagger:
             for column, (_, table) in enumerate(taken):
                 block[:len(table), column] = table
                 block[len(table):, column, n] = 0
-            forward, backward, _ = forward_backward(np.ascontiguousarray(block[:, :, :n]), self.transitions)
+            forward, backward, _ = forward_backward(np.ascontiguousarray(block[:, :, :n]), self.transitions,
+                                                    np.array([len(table) for _, table in taken]))
             chances = forward * backward
             chances /= chances.sum(axis=2, keepdims=True)
             means = (chances * block[:, :, n:]).sum(axis=0) / block[:, :, n].sum(axis=0)[:, None]

@@ -2,6 +2,9 @@
 
 import hashlib
 
+import numpy as np
+import pytest
+
 from ledgerline.llm import chat_format, language_id, warc
 from ledgerline.session import run_folder
 
@@ -38,6 +41,17 @@ def test_languages_of_plain_and_switched_texts(spark):
     assert language_id.fit([]).label(["a text"]) == [("und", 0.0)]
 
 
+def test_a_text_has_the_same_language_beside_longer_ones():
+    # A made-up model: both languages are about as likely for the word, and one is left less often.
+    known = {"^word$": 0}
+    tagger = language_id.Tagger(["de", "en"], known, np.array([[0.2, 0.0], [0.0, 0.0]]), np.array([[0.5, 0.1], [0.1, 1.0]]))
+    texts = ["word", "word word", "word 12 word"]
+    alone = [tagger.label([text])[0] for text in texts]
+    beside = tagger.label([*texts, "word " * 5000])[:3]
+    assert alone[0][0] == "de" and [x[0] for x in beside] == [x[0] for x in alone]
+    assert [x[1] for x in beside] == pytest.approx([x[1] for x in alone], abs=1e-12)
+
+
 def test_texts_without_spaces_count_to_their_end(spark):
     english, german = "thehouseandthegardenwithwater", "dashausundderhofmitwasser"
     tagger = language_id.fit([("en", [english * 40]), ("de", [german * 40])] * 2, steps=40)
