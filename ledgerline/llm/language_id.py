@@ -3,8 +3,9 @@
 Each word is scored for each language by its affixes, its character n-grams and itself (the
 lexicon); learned transitions say how likely the language changes between neighbouring
 words. Forward-backward gives every word's language probabilities with the whole text taken
-into account, so a text that switches languages is labelled word by word. A document's
-language is the one with the largest mean probability over its words.
+into account, so a text that switches languages is labelled word by word. The labels are
+returned as runs of words of one language; words without letters belong to the run around them.
+A document's language is the one with the largest mean of the same probabilities over its words.
 
 A word is a run of at most 60 characters without white space. Longer runs, as in languages
 written without spaces, are cut into several words, so the whole text counts.
@@ -13,7 +14,7 @@ The model is fitted on a bounded sample: ``DOCS_PER_LANGUAGE`` documents of each
 and a run of ``WORDS_PER_DOC`` words of each, from which sequences of one to three languages
 are put together. Prediction reads whole texts.
 
-A text that is null or has no letter is ``und`` with score 0, as is every text if nothing
+A text that is null or has no letter is ``und`` with score 0 and no runs, as is every text if nothing
 could be learned from. Ties go to the language that comes first in the alphabet.
 """
 
@@ -113,7 +114,11 @@ class Tagger:
 
     def label(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language and its mean probability of each text."""
-        n, found = len(self.languages), [("und", 0.0)] * len(texts)
+        return [(language, score) for language, score, _ in self.label_words(texts)]
+
+    def label_words(self, texts: list[str | None]) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
+        """Language, mean probability and runs (first word, number of words, language) of each text."""
+        n, found = len(self.languages), [("und", 0.0, [])] * len(texts)
         split = [cut((text or "").split()) if n else [] for text in texts]
         self.learn(set(chain.from_iterable(split)))
         scored = []
@@ -135,8 +140,12 @@ class Tagger:
             chances = forward * backward
             chances /= chances.sum(axis=2, keepdims=True)
             means = (chances * block[:, :, n:]).sum(axis=0) / block[:, :, n].sum(axis=0)[:, None]
-            for (k, _), mean in zip(taken, means):
-                found[k] = self.languages[int(mean.argmax())], float(min(1.0, mean.max()))
+            labels = chances.argmax(axis=2)
+            for column, ((k, table), mean) in enumerate(zip(taken, means)):
+                own = labels[:len(table), column]
+                starts = [0, *(np.flatnonzero(own[1:] != own[:-1]) + 1).tolist()]
+                runs = [(start, end - start, self.languages[own[start]]) for start, end in zip(starts, [*starts[1:], len(own)])]
+                found[k] = self.languages[int(mean.argmax())], float(min(1.0, mean.max())), runs
         return found
 
 
@@ -208,17 +217,22 @@ def training_sample(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE,
     return [(row.lang, row.words) for row in sorted(runs.collect(), key=lambda row: (row.doc_id, row.lang))]
 
 
+RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("lang", pa.string())]))
+
+
 def predict(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """doc_id, lang_pred and score of every document."""
+    """doc_id, lang_pred, score and the runs (start, length, lang) of every document, counted in words from 0."""
     model = docs.sparkSession.sparkContext.broadcast((tagger.languages, tagger.known, tagger.weights, tagger.transitions))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Tagger(*model.value)
         for batch in small_batches(batches):
-            found = own.label(batch.column("text").to_pylist())
+            found = own.label_words(batch.column("text").to_pylist())
+            runs = [[dict(zip(("start", "length", "lang"), r)) for r in x[2]] for x in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"])
+                [batch.column("doc_id"), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64()),
+                 pa.array(runs, RUNS)],
+                ["doc_id", "lang_pred", "score", "runs"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, lang_pred string, score double")
+        run, "doc_id long, lang_pred string, score double, runs array<struct<start: long, length: long, lang: string>>")

@@ -58,3 +58,12 @@ def test_texts_without_spaces_count_to_their_end(spark):
     assert [x[0] for x in tagger.label([english * 3 + german * 30, german * 3 + english * 30])] == ["de", "en"]
     docs = spark.createDataFrame([(1, "en", "ab " + "x" * 130)], "doc_id long, lang string, text string")
     assert language_id.training_sample(docs) == [("en", ["ab", "x" * 60, "x" * 60, "x" * 10])]
+
+
+def test_switched_texts_have_a_run_for_each_language(spark):
+    english, german = "the house and the garden with water".split(), "das haus und der garten mit wasser".split()
+    tagger = language_id.fit([("en", english * 5), ("de", german * 5)] * 2, steps=40)
+    texts = [" ".join(english * 2 + german), " ".join(german), None, "12 --"]
+    rows = language_id.predict(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tagger).collect()
+    assert {r.doc_id: (r.lang_pred, [tuple(run) for run in r.runs]) for r in rows} == {
+        0: ("en", [(0, 14, "en"), (14, 7, "de")]), 1: ("de", [(0, 7, "de")]), 2: ("und", []), 3: ("und", [])}
