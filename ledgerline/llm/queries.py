@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (byte_bpe, chat_format, decontamination, language_id, license_scan, line_dedup,
                             near_duplicates, quality_rules, warc, weak_quality)
-from ledgerline.llm.text import read_corpus
+from ledgerline.llm.text import read_corpus, staged
 from ledgerline.session import run_folder
 
 
@@ -19,6 +19,16 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.withColumn("base_failed", ~quality_rules.passes("base")).withColumn("kept", quality_rules.passes("v2"))
 
 
+def quality_policies(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Whether each policy keeps each document, and what every rule of a policy costs.
+
+    The texts are measured once; both results come from the stored ledger.
+    """
+    ledger = staged(quality_rules.rule_ledger(read_corpus(spark, folder, "documents")), "quality-ledger")
+    kept = [quality_rules.passes(policy).alias(policy) for policy in quality_rules.POLICIES]
+    return ledger.select("doc_id", *kept), quality_rules.ablations(ledger)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their word pairs, and the one kept of each."""
     return near_duplicates.near_duplicates(read_corpus(spark, folder, "documents"), n_words=2)

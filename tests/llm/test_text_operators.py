@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerline.llm import byte_bpe, decontamination, license_scan, line_dedup, near_duplicates, quality_rules, weak_quality
+from ledgerline.llm import byte_bpe, decontamination, license_scan, line_dedup, near_duplicates, quality_rules, queries, weak_quality
 from tests.llm.conftest import TEXTS
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -41,6 +41,19 @@ def test_ablations_count_what_a_rule_alone_rejects(docs):
         assert row.failed == sum(b & bit > 0 for b in bits) and row.only_reason == sum(b & mask == bit for b in bits)
 
 
+def test_policies_and_ablations_come_from_one_stored_ledger(spark, docs, tmp_path):
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts, costs = queries.quality_policies(spark, str(tmp_path))
+    assert verdicts.inputFiles() and set(verdicts.inputFiles()) == set(costs.inputFiles())
+    assert not any("documents.parquet" in path for path in verdicts.inputFiles())
+    rows = verdicts.collect()
+    assert len(rows) == len(TEXTS)
+    ledger = quality_rules.rule_ledger(docs)
+    assert sorted(costs.collect()) == sorted(quality_rules.ablations(ledger).collect())
+    for policy in quality_rules.POLICIES:
+        assert {r.doc_id for r in rows if r[policy]} == {r.doc_id for r in ledger.where(quality_rules.passes(policy)).collect()}
+
+
 @pytest.mark.parametrize("hot_parts", [0, 3, 10**6])  # no, some and all keys take the way of frequent lines
 def test_line_deduplication(docs, hot_parts):
     key = lambda line: line.strip(BLANKS).translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
