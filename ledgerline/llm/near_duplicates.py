@@ -14,7 +14,8 @@ between different texts is lost, and no pairs are listed within a group.
 
 A text is lower-cased (A-Z) and split at ASCII white space. A text with fewer words than a
 shingle has one shingle; one without words, or null, has none and is linked with nothing.
-Rows with one doc_id are one document. Rows without doc_id are linked with nothing.
+Where a doc_id is repeated or missing, each row is judged by its own text, and the first row of a
+group (by doc_id, those without one last) is kept; of rows without words, one for each doc_id.
 """
 
 from __future__ import annotations
@@ -180,8 +181,8 @@ def links(classes: DataFrame, docs: DataFrame, n_words: int, percent: int, block
     return staged(found.unionByName(more.distinct()), "links")
 
 
-def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id (smallest doc_id of the group) and kept, per row."""
+def groups(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """What ``near_duplicates`` returns, for documents that each have their own doc_id."""
     sketched = staged(sketches(docs, n_words), "sketches")
     usable = sketched.where("n_shingles > 0 and doc_id is not null")
     firsts = staged(usable.groupBy("digest").agg(F.min("doc_id").alias("first")), "classes")
@@ -196,7 +197,43 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def has_own_ids(docs: DataFrame) -> bool:
+    """Whether every row has a doc_id that no other row has."""
+    return docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null").isEmpty()
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows (``row``) with their text and a number for each as doc_id, in the order of their own."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    rows = ordered.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("row"))
+    return staged(rows, "numbered").select("doc_id", F.col("row.text").alias("text"), "row")
+
+
+def row_groups(rows: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """number, id (the row's doc_id), n_shingles and first (number of the group's first row) of numbered rows."""
+    ids = rows.select(F.col("doc_id").alias("number"), F.col("row.doc_id").cast("long").alias("id"))
+    found = groups(rows, n_words, percent).select(F.col("doc_id").alias("number"), "n_shingles", "component_id").join(ids, "number")
+    found = staged(found, "row-groups")
+    empty = found.where("n_shingles = 0 and id is not null").groupBy("id").agg(F.min("number").alias("first_empty"))
+    first = F.when(F.col("n_shingles") == 0, F.coalesce("first_empty", "number")).otherwise(F.col("component_id"))
+    return found.join(empty, "id", "left").select("number", "id", "n_shingles", first.alias("first"))
+
+
+def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles, component_id (smallest doc_id of the group) and kept, per row."""
+    if has_own_ids(docs):
+        return groups(docs, n_words, percent)
+    found = staged(row_groups(numbered(docs.select("doc_id", "text")), n_words, percent), "row-groups")
+    firsts = found.where("number = first").select("first", F.col("id").alias("component_id"))
+    return found.join(firsts, "first").select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("number") == F.col("first")).alias("kept"))
+
+
 def one_of_each_group(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that a near duplicate with a smaller doc_id stands for."""
-    dropped = near_duplicates(docs, n_words, percent).where("not kept").select("doc_id").distinct()
-    return with_ids(docs, staged(dropped, "dropped"), "left_anti")
+    """The documents without those that an earlier near duplicate stands for."""
+    own_ids = has_own_ids(docs)
+    rows = docs if own_ids else numbered(docs)
+    dropped = (groups(rows, n_words, percent).where("not kept").select("doc_id") if own_ids else
+               row_groups(rows, n_words, percent).where("number != first").select(F.col("number").alias("doc_id")))
+    kept = with_ids(rows, staged(dropped, "dropped"), "left_anti")
+    return kept if own_ids else kept.select("row.*")

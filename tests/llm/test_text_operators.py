@@ -91,6 +91,21 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    # Made-up texts: repeated rows, two texts under one doc_id, and copies without doc_id.
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, b), (4, c), (None, a), (None, "only here"), (None, "only here"), (5, ""), (5, ""), (6, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.one_of_each_group(texts)
+    assert kept.columns == texts.columns
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter(
+        [(1, a), (2, b), (2, c), (None, "only here"), (5, ""), (6, None)])
+    found = collections.Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(texts).collect())
+    assert found == collections.Counter([
+        (1, 1, True), (1, 1, False), (2, 2, True), (2, 2, True), (3, 2, False), (4, 2, False), (None, 1, False),
+        (None, None, True), (None, None, False), (5, 5, True), (5, 5, False), (6, 6, True)])
+
+
 def test_benchmark_passages_survive_replaced_words(spark):
     item = [f"b{i}" for i in range(25)]
     changed = ["zz" if i % 7 == 3 else w for i, w in enumerate(item)]
