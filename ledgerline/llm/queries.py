@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (byte_bpe, chat_format, decontamination, language_id, license_scan, line_dedup,
-                            near_duplicates, quality_rules, warc, weak_quality)
+                            near_duplicates, quality_rules, token_alignment, toxicity, vector_codes, warc, weak_quality)
 from ledgerline.llm.text import read_corpus, staged
+from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.session import run_folder
 
 
@@ -89,3 +91,34 @@ def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices that documents contain."""
     return license_scan.license_notices(read_corpus(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with its error and that of all embeddings of its label."""
+    vectors = vector_codes.whole_vectors(read_corpus(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label"), n_parts=16)
+    books = vector_codes.fit(vectors, n_parts=16)
+    codes = staged(vector_codes.encode(vectors, books), "vector-codes")
+    of_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(bounded_broadcast(of_label), F.col("label").eqNullSafe(F.col("_label"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every text."""
+    files = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_corpus(spark, folder, "documents")
+    vocabularies = token_alignment.Vocabularies(docs, *(os.path.join(files, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    tokens = staged(token_alignment.tokenized(docs, vocabularies), "tokens")
+    counts = token_alignment.pair_counts(tokens, vocabularies)
+    return token_alignment.summaries(tokens, counts, vocabularies)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model that never saw a third of them."""
+    docs = read_corpus(spark, folder, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
+    labels = read_corpus(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

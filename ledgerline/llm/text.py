@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,3 +80,19 @@ def small_batches(batches, rows: int = 500):
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+def sized_batches(batches, size, limit: int = 1 << 22):
+    """The same Arrow batches in pieces whose rows' sizes add up to ``limit`` or less.
+
+    ``size`` gives the sizes of a batch's rows as an Arrow array (null: 0). A single larger
+    row is a piece of its own.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(size(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            done = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + limit, "right")))
+            yield batch.slice(at, to - at)
+            at = to
