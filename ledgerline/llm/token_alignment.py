@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +40,7 @@ LANE = 256  # tokens of A in a lane at most
 #: Pairs of ids (17 bytes each) that a task looks up at once; more take several passes.
 MAX_PAIRS = 4_000_000
 #: Links that a task collects before it hands on their counts.
-MAX_LINKS = 4_000_000
+MAX_LINKS = 1_000_000
 TOKENS = "doc_id long, a array<int>, b array<int>"
 
 
@@ -58,18 +58,24 @@ class ByteTokenizer:
     LONG_MATCH = regex.compile(r"\S{2000}|\s{2000}")
 
     def __init__(self, content: bytes):
-        self.thorough = Tokenizer.from_buffer(content)
-        self.thorough.encode_special_tokens = True
-        special = {token["content"] for token in json.loads(content)["added_tokens"]}
+        self.content = content
+        parsed = json.loads(content)
+        special = {token["content"] for token in parsed["added_tokens"]}
         # Bytes that print stand for themselves, the others for the characters from 256 on.
         printing = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [byte for byte in range(256) if byte not in printing]
         byte_of = {chr(byte): byte for byte in printing} | {chr(256 + k): byte for k, byte in enumerate(others)}
         ranks = {bytes(byte_of[c] for c in token): rank
-                 for token, rank in json.loads(content)["model"]["vocab"].items() if token not in special}
+                 for token, rank in parsed["model"]["vocab"].items() if token not in special}
         self.fast = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.bytes = by_id({rank: token for token, rank in ranks.items()})
 
+    @cached_property
+    def thorough(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self.content)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, text: str) -> np.ndarray:
         if self.LONG_MATCH.search(text):
             return np.array(self.thorough.encode(text, add_special_tokens=False).ids, np.int32)
@@ -120,7 +126,7 @@ def tokenized(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = vocabularies.load()
-        for batch in sized_batches(batches, lambda rows: pc.binary_length(rows.column("text"))):
+        for batch in sized_batches(batches, lambda rows: pc.binary_length(rows.column("text")), 1 << 20):
             pairs = [ids(text, a, b) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(lists, zip(*pairs))], ["doc_id", "a", "b"])
 
@@ -173,7 +179,7 @@ def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 def alignments(batches: Iterator[pa.RecordBatch], vocabularies: Vocabularies) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
     """Batches of ``tokenized`` rows, each with its alignment."""
     lengths = [np.array([len(token) for token in tokenizer.bytes]) for tokenizer in vocabularies.load()]
-    for batch in sized_batches(batches, lambda rows: pc.list_value_length(rows.column("a")), 1 << 20):
+    for batch in sized_batches(batches, lambda rows: pc.list_value_length(rows.column("a")), 1 << 17):
         yield batch, align(batch, *lengths)
 
 

@@ -25,6 +25,7 @@ from ledgerline.llm.text import small_batches, staged
 
 MAGIC = b"\x1f\x8b\x08"
 BLOCK = 1 << 20
+MAX_TASKS = 100_000
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Digests of repeated payloads (30 bytes each) sent to every task at most.
 MAX_BROADCAST_DIGESTS = 1_000_000
@@ -156,7 +157,8 @@ def records_in(path: str, start: int, end: int) -> Iterator[tuple]:
 def read_archives(spark: SparkSession, path: str, range_bytes: int = 64 << 20) -> DataFrame:
     """The records of all archives under ``path``, with the columns of ``RECORDS``.
 
-    Archives are listed by Spark and cut into ranges of ``range_bytes``.
+    Archives are listed by Spark and cut into ranges of ``range_bytes``. Each range is a
+    task of its own, up to ``MAX_TASKS``; a given number of partitions is never merged.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long")))
@@ -178,4 +180,4 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 64 << 20) -
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
 
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(read, RECORDS)
+    return ranges.repartition(min(max(ranges.count(), 1), MAX_TASKS)).mapInArrow(read, RECORDS)
