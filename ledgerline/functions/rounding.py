@@ -55,6 +55,16 @@ def ratio_round(num: Column, den: Column, scale: int = 2, mode: str = "half_even
     return F.when(d != 0, (q * _unit(scale)).cast(f"decimal({precision},{scale})"))
 
 
+def mean_round(total: Column, count: Column, precision: int = 12) -> Column:
+    """total / count rounded half to even at 2 places, also when ``total`` has more places
+    than money. Null on a zero or null count."""
+    cents, n = total.cast("decimal(38,16)") * 100, count.cast("decimal(20,0)")
+    rest = F.pmod(cents, n)
+    whole = ((cents - rest) / n).cast("decimal(38,0)")
+    up = (rest * 2 > n) | ((rest * 2 == n) & (F.pmod(whole, F.lit(2)) == 1))
+    return F.when(n > 0, (F.when(up, whole + 1).otherwise(whole) * _unit(2)).cast(f"decimal({precision},2)"))
+
+
 def round_even(c: Column, scale: int = 2) -> Column:
     """Round half to even (banker's rounding)."""
     return F.bround(c, scale)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import ntz_literal
-from ledgerline.functions.rounding import ratio_round
+from ledgerline.functions.rounding import mean_round, ratio_round
 from ledgerline.operators.joins import join_small
 
 DAY_KEY = ("bank_id", "transaction_date")
@@ -130,7 +130,7 @@ def light_daily_aggregates(lines: DataFrame, scores: DataFrame, now: datetime) -
         "bank_id", "transaction_date",
         F.bround(vol, 2).cast("decimal(20,2)").alias("total_volume"),
         cnt.cast("long").alias("transaction_count"),
-        ratio_round(vol, cnt, 2, "half_even", 12).alias("avg_transaction_value"),
+        mean_round(vol, cnt).alias("avg_transaction_value"),
         F.bround(F.col("_std"), 2).alias("std_transaction_value"),
         F.col("unique_customers").cast("long"),
         F.col("transaction_type_breakdown"),

@@ -55,14 +55,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(df, name) if name in TABLE_SCHEMAS else df
 
 
-VERSION, PART = "table-version", "table-part"
+VERSION, PART, MONTH = "table-version", "table-part", "table-month"
+
+
+def month_key(name: str, year: int, month: int) -> str:
+    return f"{name}/{year:04d}-{month:02d}"
 
 
 class Warehouse:
     """Tables of one warehouse: those of the source folder plus what jobs have written.
 
-    A table is a list of Parquet parts. Appends add a part instead of rewriting the
-    table; a new version replaces the list. ``work_dir`` reopens the work folder of an
+    A table is a list of Parquet parts. Appends add a part instead of rewriting the table; a
+    new version replaces the list. In tables with the columns year and month, one month can be
+    replaced and all others keep their files. ``work_dir`` reopens the work folder of an
     earlier run; without it a fresh one is made. One job at a time may write to a folder.
     """
 
@@ -78,19 +83,39 @@ class Warehouse:
         return self._work_dir
 
     def table(self, name: str) -> DataFrame:
-        parts: list[str] = []
-        from_source = True
-        for change in commits.recorded(self.spark, self._work_dir, VERSION, PART) if self._work_dir else ():
-            if change["key"] == name:
-                from_source = from_source and change["kind"] == PART
-                parts = [*parts, change["path"]] if change["kind"] == PART else [change["path"]]
-        out = read_table(self.spark, self.source_dir, name) if from_source else None
-        for path in parts:
-            part = self.spark.read.parquet(path)
-            part = conform(part, name) if name in TABLE_SCHEMAS else part
-            out = part if out is None else out.unionByName(part)
+        version, parts, months = self._files(name)
+        out = read_table(self.spark, self.source_dir, name) if version is None else self._read(name, [version])
+        if parts:
+            out = out.unionByName(self._read(name, parts))
+        if months:
+            replaced = F.format_string("%04d-%02d", "year", "month").isin(*months)
+            out = out.where(~F.coalesce(replaced, F.lit(False))).unionByName(self._read(name, list(months.values())))
         return out
 
+    def has(self, name: str) -> bool:
+        """Whether a job has written a version of the table."""
+        return self._files(name)[0] is not None
+
+    def _files(self, name: str) -> tuple[str | None, list[str], dict[str, str]]:
+        """The current version (none: the source folder's), the parts added since, and the months replaced since."""
+        version, parts, months = None, [], {}
+        for change in commits.recorded(self.spark, self._work_dir, VERSION, PART, MONTH) if self._work_dir else ():
+            table, _, month = change["key"].partition("/")
+            if table != name:
+                continue
+            if change["kind"] == VERSION:
+                version, parts, months = change["path"], [], {}
+            elif change["kind"] == PART:
+                parts.append(change["path"])
+            else:
+                months[month] = change["path"]
+        return version, parts, months
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        """Parts written with the same columns, in one scan."""
+        rows = self.spark.read.parquet(*paths)
+        return conform(rows, name) if name in TABLE_SCHEMAS else rows
+
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the new current version of ``name``; returns its path.
 
@@ -103,7 +128,22 @@ class Warehouse:
 
     def append(self, tables: dict[str, DataFrame]) -> None:
         """Add rows to tables as new parts; readers see all of the parts or none."""
-        paths = {name: commits.new_path(self.work_dir, name, "part") for name in tables}
-        for name, rows in tables.items():
-            conform(rows, name).write.mode("errorifexists").parquet(paths[name])
-        commits.record(self.spark, self.work_dir, [(PART, name, path) for name, path in paths.items()])
+        self.change(appended=tables)
+
+    def change(self, appended: dict[str, DataFrame] | None = None, replaced: dict[str, DataFrame] | None = None,
+               months: dict[tuple[str, int, int], DataFrame] | None = None, done: list[tuple[str, str]] | None = None) -> None:
+        """Change several tables at once: rows to append, whole new versions, and single months.
+
+        Everything is written first and becomes visible with one row group of the log, so a job
+        that stops before has changed nothing. ``done`` adds the job's own (kind, key) marks.
+        """
+        entries = [(PART, name, rows) for name, rows in (appended or {}).items()]
+        entries += [(VERSION, name, rows) for name, rows in (replaced or {}).items()]
+        entries += [(MONTH, month_key(*key), rows) for key, rows in (months or {}).items()]
+        written = []
+        for kind, key, rows in entries:
+            name = key.partition("/")[0]
+            path = commits.new_path(self.work_dir, name, "part")
+            (conform(rows, name) if name in TABLE_SCHEMAS else rows).write.mode("errorifexists").parquet(path)
+            written.append((kind, key, path))
+        commits.record(self.spark, self.work_dir, written + [(*mark, "") for mark in done or ()])
