@@ -2,10 +2,12 @@
 
 The byte pair encoding of a text's beginning has one last token at every byte position, and
 whether a token may follow another depends on these two alone: it may if encoding their
-joined bytes gives the two back. The transducer reads bytes and keeps a head for every
-position from which some vocabulary entry could still reach beyond the bytes read. Tokens
-that all heads agree on are final and are emitted, so the lookahead is bounded by the
-longest vocabulary entry. States and transitions are made the first time they are met.
+joined bytes gives the two back. The transducer reads bytes, writes the last token at each,
+and keeps a head for every position from which some vocabulary entry could still reach beyond
+the bytes read. Walking back from token to token gives the encoding. After ``LOOKAHEAD`` bytes,
+or when the match ends, the tokens on which the ways back from all heads agree are final and
+are emitted. States and transitions are made the first time they are met; a state is its heads
+alone, so words with different beginnings share their states.
 
 A text is first cut by the vocabulary's split pattern and each match is encoded by itself;
 a match that is a vocabulary entry is that one token. Null texts have no tokens, and
@@ -47,22 +49,21 @@ BYTES = [bytes((byte,)) for byte in range(256)]
 class Transducer:
     """Reads the bytes of one match of the split pattern and emits token ids."""
 
-    MAX_TRANSITIONS = 500_000  # then the tables start anew; they fill again with what is in use
+    LOOKAHEAD = 1024
+    MAX_TRANSITIONS = 300_000  # then the tables start anew; they fill again with what is in use
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.prefixes = {token[:k] for token in ranks for k in range(1, len(token))}
         self.halves: dict[int, tuple[bytes, bytes] | None] = {}
-        self.may_follow = lru_cache(1 << 17)(self._may_follow)
+        self.may_follow = lru_cache(1 << 16)(self._may_follow)
         self._restart()
 
     def _restart(self) -> None:
-        # A head: bytes read of a next token, the token before them, tokens not yet emitted.
-        start = ((b"", None, ()),)
+        start = ((b"", None),)  # a head: the bytes read of a next token, and the token before them
         self.numbers, self.states = {start: 0}, [start]
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by 256 * state + byte
-        self.ends: dict[int, tuple[int, ...]] = {}  # the same for the last byte, which leads to no state
+        self.steps: dict[int, tuple[int, int]] = {}  # by 256 * state + byte: the next state and the last token so far
 
     def _halves(self, token: int) -> tuple[bytes, bytes] | None:
         """The two parts whose merge made a token; none for a single byte."""
@@ -91,43 +92,48 @@ class Transducer:
             else:
                 return True
 
-    def _end(self, state: int, byte: int) -> tuple[int, ...]:
-        """The tokens still to emit if the text ends after ``byte``: one token can be the last."""
-        for read, last, pending in self.states[state]:
-            token = self.ranks.get(read + BYTES[byte])
-            if token is not None and (last is None or self.may_follow(last, token)):
-                end = self.ends[256 * state + byte] = (*pending, token)
-                return end
-        raise ValueError("the vocabulary lacks a byte")
-
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        heads = [(longer, last, pending) for read, last, pending in self.states[state]
-                 if (longer := read + BYTES[byte]) in self.prefixes]
-        path = self.ends.get(256 * state + byte) or self._end(state, byte)
-        heads.append((b"", path[-1], path))
-        agreed, oldest = 0, heads[0][2]
-        while agreed < len(oldest) and all(head[2][agreed:agreed + 1] == oldest[agreed:agreed + 1] for head in heads):
-            agreed += 1
-        after = tuple([(read, last, pending[agreed:]) for read, last, pending in heads]) if agreed else tuple(heads)
+    def _step(self, state: int, byte: int) -> tuple[int, int]:
+        heads, ended = [], None
+        for read, last in self.states[state]:
+            longer = read + BYTES[byte]
+            token = self.ranks.get(longer)
+            if ended is None and token is not None and (last is None or self.may_follow(last, token)):
+                ended = token
+            if longer in self.prefixes:
+                heads.append((longer, last))
+        if ended is None:
+            raise ValueError("the vocabulary lacks a byte")
+        after = (*heads, (b"", ended))
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
-        step = self.steps[256 * state + byte] = number, oldest[:agreed]
+        step = self.steps[256 * state + byte] = number, ended
         return step
 
-    def encode(self, piece: bytes) -> tuple[int, ...]:
+    def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
-            return (whole,)
-        if len(self.steps) + len(self.ends) > self.MAX_TRANSITIONS:
+            return [whole]
+        if len(self.steps) > self.MAX_TRANSITIONS:
             self._restart()
-        out, state, steps = [], 0, self.steps
-        for byte in piece[:-1]:
-            state, emitted = steps.get(256 * state + byte) or self._step(state, byte)
-            if emitted:
-                out += emitted
-        end = 256 * state + piece[-1]
-        return (*out, *(self.ends.get(end) or self._end(state, piece[-1])))
+        out, last, state, steps = [], [], 0, self.steps
+        for at in range(0, len(piece), self.LOOKAHEAD):
+            for byte in piece[at:at + self.LOOKAHEAD]:
+                state, token = steps.get(256 * state + byte) or self._step(state, byte)
+                last.append(token)
+            if at + self.LOOKAHEAD < len(piece):
+                ways = [{end for end, _ in self._back(last, len(last) - len(read))} for read, _ in self.states[state]]
+                final = max(set.intersection(*ways), default=0)
+                out += [token for _, token in self._back(last, final)][::-1]
+                del last[:final]
+        return out + [token for _, token in self._back(last, len(last))][::-1]
+
+    def _back(self, last: list[int], end: int) -> Iterator[tuple[int, int]]:
+        """The tokens that end at ``end``, before it and so on, with the places where they end."""
+        while end:
+            token = last[end - 1]
+            yield end, token
+            end -= len(self.tokens[token])
 
 
 def merged(piece: bytes, ranks: dict[bytes, int], parts_left: int = 1) -> list[bytes]:
@@ -150,7 +156,7 @@ def encoder(content: bytes):
     def ids_of(part: str) -> tuple[int, ...]:
         return tuple(chain.from_iterable(transducer.encode(piece.encode()) for piece in matches(part)))
 
-    known = lru_cache(1 << 18)(ids_of)
+    known = lru_cache(1 << 17)(ids_of)
 
     def to_ids(text: str) -> np.ndarray:
         # Every match of the pattern ends before a single space, so the parts between
@@ -197,6 +203,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
             ends = np.cumsum([0] + [len(x) for x in ids]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "tokens"])
+        encoder.cache_clear()  # a worker lives on after its task, and what it learned takes much memory
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, tokens array<int>")

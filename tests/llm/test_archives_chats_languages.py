@@ -16,6 +16,7 @@ def test_archives_round_trip_at_any_range_size(spark):
     path = run_folder(spark, "test-archives")
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
     want = {f"<urn:page:{i}>": (hashlib.sha1((h or "").encode()).hexdigest(), len((h or "").encode())) for i, _, h in rows}
+    assert warc.read_archives(spark, path, 97).rdd.getNumPartitions() > 20  # a range is a task, however small
     for size in (97, 1 << 20):
         found = warc.read_archives(spark, path, size).collect()
         assert len(found) == len(rows) and {r.record_id: (r.payload_digest, r.payload_bytes) for r in found} == want

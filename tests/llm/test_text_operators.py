@@ -8,6 +8,8 @@ import string
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from ledgerline.llm import byte_bpe, decontamination, license_scan, line_dedup, near_duplicates, quality_rules, queries, weak_quality
 from tests.llm.conftest import TEXTS
@@ -65,11 +67,23 @@ def test_line_deduplication(docs, hot_parts):
     want = {(i, n) for i, own in lines.items() for n, line in enumerate(own)
             if len(key(line)) >= 20 and len(holders[key(line)]) >= 3 and i < max(holders[key(line)])}
     found = line_dedup.repeated_lines(line_dedup.line_keys(docs), hot_parts=hot_parts).collect()
-    assert {tuple(r) for r in found} == want and want
+    assert {(r.doc_id, r.line) for r in found} == want and want
     texts = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(docs).collect()}
     assert all((texts[i] or "") == "\n".join(line for n, line in enumerate(own) if (i, n) not in want) for i, own in lines.items())
 
 
+def test_lines_of_other_texts_with_the_same_id_stay(spark):
+    footer = "a footer that every text repeats"
+    rows = [(1, f"{footer}\nfirst", "a", 5), (1, "keep me please, I am found nowhere else\nsecond", "b", 6), (None, footer, "c", 7),
+            (2, footer, "d", 8), (3, f"last\n{footer}", "e", 9), (1, f"{footer}\nfirst", "a", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, dropped string, keep int").withColumn("n_lines", F.lit("x"))
+    found = line_dedup.without_repeated_lines(docs)
+    assert found.columns == docs.columns
+    kept = {1: "first", 2: "", 3: f"last\n{footer}", None: footer}
+    assert sorted(found.collect(), key=str) == sorted(
+        [Row(doc_id=i, text=text if "please" in text else kept[i], dropped=d, keep=k, n_lines="x") for i, text, d, k in rows], key=str)
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     # A chain of made-up texts, each two words further from the first, and a repeated row.
     words = [f"w{i}" for i in range(60)]
@@ -148,6 +162,9 @@ def test_byte_bpe_equals_the_public_encoder_and_round_trips(docs):
     for r in byte_bpe.decode(byte_bpe.encode(docs, RANKS), RANKS, chunk=3).collect():
         text = TEXTS[r.doc_id] or ""
         assert r.tokens == public.encode_ordinary(text) and r.text == text
+    transducer = byte_bpe.Transducer(ranks)
+    for word in ("the" * 2000, "ab" * 1500 + "c", "éa" * 700, "a" * 1025):  # tokens are emitted before the match ends
+        assert transducer.encode(word.encode()) == public.encode_ordinary(word)
     to_ids = byte_bpe.encoder(byte_bpe.load_ranks(RANKS))
     for text in ("a   b \n  c", "  x", "it's  we'll", " ", "\n\n d", "aaaaaaa" * 9):
         assert list(to_ids(text)) == public.encode_ordinary(text)
