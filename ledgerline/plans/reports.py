@@ -7,7 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.config import DEFAULT_AS_OF, DEFAULT_NOW, DEFAULT_YEAR_MONTH
-from ledgerline.operators import anomalies, dashboard, measures, reports
+from ledgerline.operators import anomalies, dashboard, measures, printed, reports
+from ledgerline.session import run_folder
 from ledgerline.sources.tables import read_table
 
 
@@ -148,3 +149,27 @@ def date_hierarchy(spark: SparkSession, warehouse_dir: str, bank_ids: list[str]
                    date_from: date | None = None, date_to: date | None = None) -> DataFrame:
     """Totals by year, quarter, month, ISO week and day."""
     return measures.date_hierarchy(_daily(spark, warehouse_dir), bank_ids, date_from, date_to)
+
+
+def report_pack(spark: SparkSession, warehouse_dir: str, as_of: date = DEFAULT_AS_OF, year: int = DEFAULT_YEAR_MONTH[0],
+                month: int = DEFAULT_YEAR_MONTH[1], output_dir: str | None = None) -> DataFrame:
+    """The four standing bank reports as formatted text, a row for each line and column.
+
+    Each report is also written to its own text file under ``output_dir``, ready to print.
+    """
+    daily, folder = _daily(spark, warehouse_dir), output_dir or run_folder(spark, "report-pack")
+    pack = {
+        "weekly_bank_ranking": printed.weekly_ranking(reports.weekly_bank_ranking(daily, as_of), reports.in_days(daily, as_of, 7)),
+        "monthly_customer_segments": printed.customer_segments(
+            reports.monthly_customer_segments(daily, year, month), reports.in_month(daily, year, month)),
+        "system_volume_bands": printed.volume_bands(anomalies.system_volume_bands(daily, as_of), reports.in_days(daily, as_of, 30)),
+        "bank_comparison": printed.comparison(reports.bank_comparison(daily, as_of), reports.in_days(daily, as_of, 90)),
+    }
+    cells, stored = None, run_folder(spark, "report-lines")
+    for name, lines in pack.items():
+        lines.coalesce(1).write.parquet(f"{stored}/{name}")
+        lines = spark.read.parquet(f"{stored}/{name}")
+        printed.as_text(lines).write.mode("errorifexists").text(f"{folder}/{name}.txt")
+        own = printed.as_cells(lines, name)
+        cells = own if cells is None else cells.unionByName(own)
+    return cells
