@@ -6,8 +6,9 @@ and a rolling sum of these identifies every beginning. Conversations whose whole
 beginning of a longer conversation are dropped by an anti-join, as are all but the smallest
 conv_id of equal ones.
 
-The rolling sums are built from sums over blocks of ``BLOCK`` turn numbers, and a transcript
-is returned in parts of one block each, so a conversation of any length is spread over tasks.
+The rolling sums are built from sums over blocks of ``BLOCK`` turn numbers. A transcript is one
+row, unless the conversation has more than ``PART`` turns: those come in parts of about that
+many, so a conversation of any length is spread over tasks.
 
 Equal rows count once. Turns with one number come in the order of role and text. Null roles
 are ``unknown``, null texts are empty, and rows without conv_id or turn are left out.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.text import staged
 
 BLOCK = 1000
+PART = 10_000
 
 
 def turns(conversations: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -53,7 +55,14 @@ def maximal_conversations(rows: DataFrame) -> DataFrame:
     return whole.join(inner, ["n", "hash"], "left_anti").select("conv_id")
 
 
-def transcripts(conversations: DataFrame, block: int = BLOCK) -> DataFrame:
+def parts(kept: DataFrame, turns_per_part: int) -> DataFrame:
+    """conv_id and block of what belongs to a later part than the first, with its number."""
+    sizes = kept.groupBy("conv_id", "block").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("conv_id").orderBy("block")) - F.col("n")
+    return sizes.select("conv_id", "block", F.floor(before / turns_per_part).alias("part")).where("part > 0")
+
+
+def transcripts(conversations: DataFrame, block: int = BLOCK, turns_per_part: int = PART) -> DataFrame:
     """conv_id, part (0 unless very long), n_turns and the rendered text of each part.
 
     Each turn is ``<|role|>``, a line break, its text and another line break; the parts of a
@@ -61,7 +70,8 @@ def transcripts(conversations: DataFrame, block: int = BLOCK) -> DataFrame:
     """
     rows = staged(turns(conversations, block), "turns")
     kept = rows.join(maximal_conversations(rows), "conv_id")
+    placed = kept.join(parts(rows, turns_per_part), ["conv_id", "block"], "left").withColumn("part", F.coalesce("part", F.lit(0)))
     rendered = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text", rendered.alias("rendered"))))
-    return kept.groupBy("conv_id", F.col("block").alias("part")).agg(ordered.alias("turns")).select(
+    return placed.groupBy("conv_id", "part").agg(ordered.alias("turns")).select(
         "conv_id", "part", F.size("turns").alias("n_turns"), F.array_join("turns.rendered", "").alias("text"))

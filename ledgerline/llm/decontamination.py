@@ -109,5 +109,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with any benchmark item."""
-    leaks = staged(contaminated(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")  # ids may be missing or repeated
+    leaks = staged(contaminated(keyed, benchmark).select(F.col("doc_id").alias("leak")).distinct(), "leaks")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")

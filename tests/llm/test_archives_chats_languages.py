@@ -16,7 +16,8 @@ def test_archives_round_trip_at_any_range_size(spark):
     path = run_folder(spark, "test-archives")
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
     want = {f"<urn:page:{i}>": (hashlib.sha1((h or "").encode()).hexdigest(), len((h or "").encode())) for i, _, h in rows}
-    assert warc.read_archives(spark, path, 97).rdd.getNumPartitions() > 20  # a range is a task, however small
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert warc.read_archives(spark, path, 97).rdd.getNumPartitions() == sum(-(-size // 97) for size in sizes) > 10  # a task each
     for size in (97, 1 << 20):
         found = warc.read_archives(spark, path, size).collect()
         assert len(found) == len(rows) and {r.record_id: (r.payload_digest, r.payload_bytes) for r in found} == want
@@ -29,8 +30,14 @@ def test_beginnings_of_longer_chats_are_dropped(spark):
     chats = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     whole = {r.conv_id: r.text for r in chat_format.transcripts(chats).collect()}
     assert whole == {2: "<|user|>\nhi\n<|bot|>\nyes\n", 4: "<|unknown|>\n\n", 5: "<|user|>\nhi\n<|bot|>\nno\n"}
-    parts = sorted(map(tuple, chat_format.transcripts(chats, block=1).select("conv_id", "part", "text").collect()))
-    assert {i: "".join(t for c, _, t in parts if c == i) for i, _, _ in parts} == whole
+    parts = sorted(map(tuple, chat_format.transcripts(chats, block=1, turns_per_part=1).select("conv_id", "part", "text").collect()))
+    assert {i: "".join(t for c, _, t in parts if c == i) for i, _, _ in parts} == whole and len(parts) == 5
+
+
+def test_a_chat_is_one_row_whatever_its_turn_numbers(spark):
+    rows = [(1, turn, "user", f"made-up turn {turn}") for turn in (-3, 999, 1000, 5_000_000)]
+    found = chat_format.transcripts(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert [(r.part, r.n_turns) for r in found] == [(0, 4)]
 
 
 def test_languages_of_plain_and_switched_texts(spark):

@@ -211,3 +211,11 @@ def test_empty_tables(docs):
 def test_quality_scores_cover_every_text(docs):
     scores = weak_quality.classify(docs).collect()
     assert len(scores) == len(TEXTS) and all(0 <= r.score <= 1 for r in scores)
+
+
+def test_leaks_without_id_go_and_clean_rows_with_the_same_id_stay(spark):
+    item = " ".join(f"question{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, item, 1), (7, f"before {item} after", 2), (7, "nothing of the kind " * 9, 3), (None, None, 4)],
+                                 "doc_id long, text string, leak int")
+    left = decontamination.without_benchmark(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert left.columns == docs.columns and sorted(r.leak for r in left.collect()) == [3, 4]
