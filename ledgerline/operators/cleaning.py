@@ -131,7 +131,7 @@ def deduplicate(clean: DataFrame, key=DEDUP_KEY) -> DataFrame:
 
 # DuckDB statement of the cleaning rules, for testing against an independent engine.
 _TRIM = r"regexp_replace({c}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')"
-_PARSED = f"""
+PARSED_CTE = f"""
 parsed AS (
   SELECT *,
     {_TRIM.format(c="transaction_id")} AS _tid,
@@ -161,15 +161,15 @@ clean AS (
     coalesce(description, 'No description') AS description, source_file
   FROM tagged WHERE reason IS NULL)"""
 
-CLEAN_TRANSACTIONS_SQL = f"WITH {_PARSED}\nSELECT * FROM clean"
+CLEAN_TRANSACTIONS_SQL = f"WITH {PARSED_CTE}\nSELECT * FROM clean"
 
-REJECTED_TRANSACTIONS_SQL = f"""WITH {_PARSED}
+REJECTED_TRANSACTIONS_SQL = f"""WITH {PARSED_CTE}
 SELECT transaction_id, bank_id, customer_id, transaction_type, amount, transaction_date, description,
        created_at, source_file, reason
 FROM tagged WHERE reason IS NOT NULL"""
 
 # The deduplicated rows, as a CTE other statements build on.
-DEDUPLICATED_CTE = f"""{_PARSED},
+DEDUPLICATED_CTE = f"""{PARSED_CTE},
 deduplicated AS (
   SELECT transaction_id, bank_id, customer_id, transaction_type, amount, transaction_date, description,
          source_file FROM (
