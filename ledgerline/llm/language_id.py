@@ -10,9 +10,9 @@ A document's language is the one with the largest mean of the same probabilities
 A word is a run of at most 60 characters without white space. Longer runs, as in languages
 written without spaces, are cut into several words, so the whole text counts.
 
-The model is fitted on a bounded sample: ``DOCS_PER_LANGUAGE`` documents of each language
-and a run of ``WORDS_PER_DOC`` words of each, from which sequences of one to three languages
-are put together. Prediction reads whole texts.
+The model is fitted on a bounded sample: the whole texts of ``DOCS_PER_LANGUAGE`` documents of
+each language, from which sequences of one to three languages are put together. Prediction reads
+whole texts.
 
 A text that is null or has no letter is ``und`` with score 0 and no runs, as is every text if nothing
 could be learned from. Ties go to the language that comes first in the alphabet.
@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.text import small_batches, staged, with_ids
 
 DOCS_PER_LANGUAGE = 400
-WORDS_PER_DOC = 300
 WORD_CHARS = 60
 EDGES = ".,;:!?\"'()[]{}<>#*$%&|-_/\\«»¿¡"
 
@@ -46,10 +45,10 @@ def cut(tokens: list[str]) -> list[str]:
 
 
 def features(word: str) -> list[str]:
-    """Affixes of 2 and 3 letters, every second inner run of 3 letters, and the word."""
+    """Affixes of 2 and 3 letters, every inner run of 3 letters, and the word."""
     marked = f"^{word}$"
     return [marked, marked[:3], marked[:4], marked[-3:], marked[-4:],
-            *[marked[i:i + 3] for i in range(2, len(marked) - 4, 2)]]
+            *[marked[i:i + 3] for i in range(1, len(marked) - 3)]]
 
 
 def plain(word: str) -> str:
@@ -151,7 +150,8 @@ class Tagger:
 
 def fit(samples: list[tuple[str, list[str]]], steps: int = 300, batch: int = 64, span: int = 20, seed: int = 5) -> Tagger:
     """Fit the field on (language, words) by stochastic gradient ascent of its likelihood."""
-    cleaned = [(language, kept) for language, tokens in samples if (kept := [w for w in map(plain, cut(tokens)) if w])]
+    known_words = lru_cache(None)(plain)
+    cleaned = [(language, kept) for language, tokens in samples if (kept := [w for w in map(known_words, cut(tokens)) if w])]
     languages = sorted({language for language, _ in cleaned})
     n = len(languages)
     counts = Counter(f for _, tokens in cleaned for word in set(tokens) for f in features(word))
@@ -200,8 +200,11 @@ def fit(samples: list[tuple[str, list[str]]], steps: int = 300, batch: int = 64,
     return Tagger(languages, known, weights, np.exp(moves - moves.max()) if n else moves)
 
 
-def training_sample(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, words_per_doc: int = WORDS_PER_DOC) -> list[tuple[str, list[str]]]:
-    """A run of words from each of a bounded number of documents per language."""
+def training_sample(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> list[tuple[str, list[str]]]:
+    """The words of a bounded number of documents per language.
+
+    Texts come to the driver one partition at a time, and equal words are kept once.
+    """
     mixed = F.xxhash64("doc_id")
     usable = docs.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang", mixed.alias("order"))
     chosen = usable
@@ -210,11 +213,10 @@ def training_sample(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE,
         place = F.row_number().over(Window.partitionBy("lang", part).orderBy("order", "doc_id"))
         chosen = chosen.withColumn("place", place).where(F.col("place") <= docs_per_language).drop("place")
     texts = with_ids(docs.select("doc_id", "lang", "text"), staged(chosen.select("doc_id"), "sample"))
-    words = F.regexp_extract_all("text", F.lit(rf"[^\x20\x09-\x0D]{{1,{WORD_CHARS}}}"), F.lit(0))
-    start = F.pmod(mixed, F.greatest(F.size("words") - words_per_doc, F.lit(0)) + 1).cast("int") + 1
-    runs = texts.where("lang is not null").select("doc_id", "lang", words.alias("words")).select(
-        "doc_id", "lang", F.slice("words", start, words_per_doc).alias("words"))
-    return [(row.lang, row.words) for row in sorted(runs.collect(), key=lambda row: (row.doc_id, row.lang))]
+    words: dict[str, str] = {}
+    sample = [(row.doc_id, row.lang, [words.setdefault(word, word) for word in cut(row.text.split())])
+              for row in texts.where("lang is not null and text is not null").toLocalIterator()]
+    return [(language, tokens) for _, language, tokens in sorted(sample, key=lambda row: row[:2])]
 
 
 RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("lang", pa.string())]))

@@ -75,3 +75,13 @@ def test_switched_texts_have_a_run_for_each_language(spark):
     rows = language_id.predict(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tagger).collect()
     assert {r.doc_id: (r.lang_pred, [tuple(run) for run in r.runs]) for r in rows} == {
         0: ("en", [(0, 14, "en"), (14, 7, "de")]), 1: ("de", [(0, 7, "de")]), 2: ("und", []), 3: ("und", [])}
+
+
+def test_training_reads_whole_texts(spark):
+    text = " ".join(f"w{i}" for i in range(5000))
+    docs = spark.createDataFrame([(1, "en", text), (2, None, "x"), (3, "de", None)], "doc_id long, lang string, text string")
+    assert language_id.training_sample(docs) == [("en", text.split())]
+
+
+def test_every_inner_run_of_letters_counts():
+    assert {"abc", "bcd", "cde", "def", "^abcdef$", "^ab", "ef$"} <= set(language_id.features("abcdef"))
