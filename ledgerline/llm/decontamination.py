@@ -91,20 +91,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that share a passage.
 
     ``start`` is the word of the document where the item begins (negative if the document
-    has only its later part), ``agreeing`` the agreeing words of the best passage.
+    has only its later part), ``agreeing`` the agreeing words of the best passage. Documents
+    whose doc_id is missing or repeated are told apart by their texts.
     """
-    found = staged(alignments(docs.select("doc_id", "text"), benchmark), "alignments")
+    key = F.xxhash64("doc_id", "text")
+    found = staged(alignments(docs.select(key.alias("doc_id"), "text"), benchmark).withColumnRenamed("doc_id", "key"), "alignments")
     items = benchmark.select("item_id", words(ascii_lower(F.col("text"))).alias("item_words"))
-    hit_docs = found.select("doc_id").distinct()
-    texts = (docs.select("doc_id", "text").join(hit_docs, "doc_id", "left_semi")
-             .select("doc_id", words(ascii_lower(F.col("text"))).alias("doc_words")))
-    compared = found.join(texts, "doc_id").join(items, "item_id").select(
-        "doc_id", "item_id", "start", F.size("item_words").alias("n_item_words"),
+    hit_docs = found.select("key").distinct()
+    texts = (docs.select(key.alias("key"), "doc_id", "text").join(hit_docs, "key", "left_semi")
+             .select("key", "doc_id", words(ascii_lower(F.col("text"))).alias("doc_words")))
+    compared = found.join(texts, "key").join(items, "item_id").select(
+        "key", "doc_id", "item_id", "start", F.size("item_words").alias("n_item_words"),
         longest_agreement(F.col("doc_words"), F.col("item_words"), F.col("start")).alias("agreeing"))
     percent = F.when(F.col("n_item_words") < LEAST_CHANGED, 100).otherwise(AGREE_PERCENT)
     enough = F.col("agreeing") * 100 >= F.least(F.lit(PASSAGE), F.col("n_item_words")) * percent
-    return compared.where(enough).groupBy("doc_id", "item_id").agg(
-        F.min("start").alias("start"), F.max("agreeing").alias("agreeing"))
+    return compared.where(enough).groupBy("key", "doc_id", "item_id").agg(
+        F.min("start").alias("start"), F.max("agreeing").alias("agreeing")).drop("key")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

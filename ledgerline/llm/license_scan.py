@@ -127,18 +127,27 @@ class Templates:
 
 
 def license_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None, percent: int = 90) -> DataFrame:
-    """doc_id, license, word (start of the first window that has it) and percent contained."""
+    """doc_id, license, word (start of the first window that has it) and percent contained.
+
+    Each row of ``docs`` is judged by itself, also if its doc_id is missing or repeated.
+    """
     known = Templates(standard_templates() if templates is None else templates, percent)
 
+    def notices(text: str | None) -> Iterator[tuple[str, int, int]]:
+        found: dict[str, list[tuple[int, int]]] = {}
+        for name, word, share in known.find(text):
+            found.setdefault(name, []).append((word, share))
+        for name, places in found.items():
+            yield name, min(word for word, _ in places), max(share for _, share in places)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = [(doc_id, *match) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                    for match in known.find(text)]
+                    for match in notices(text)]
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64()))],
                 ["doc_id", "license", "word", "percent"])
 
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         scan, "doc_id long, license string, word long, percent long")
-    return found.groupBy("doc_id", "license").agg(F.min("word").alias("word"), F.max("percent").alias("percent"))

@@ -5,12 +5,13 @@ Expectation-maximisation estimates from their agreement how often each labeller
 way on good and on bad documents, and how common good ones are. It needs only the number of
 documents per vote pattern, at most 3 ** labellers rows. The posterior of a document's votes
 is its weak label. On a bounded sample of documents these labels train a linear scorer over
-hashed word shapes, which then judges every document by its whole text.
+hashed word shapes, which then judges every document by its whole text. Each sampled document
+counts as good and as bad, weighted by its posterior, so doubtful ones teach little.
 
 A word's shape has one ``A``, ``a`` or ``0`` for each run of capitals, small letters or
 digits; a word said several times in a row becomes ``=``. A null or empty text has no shapes
-and gets the score of the intercept alone. If the sample has one kind of label only, or no
-documents, the weak label itself is the score.
+and gets the score of the intercept alone. If no sampled document is more likely good than bad, or
+none bad than good, the weak label itself is the score.
 """
 
 from __future__ import annotations
@@ -23,18 +24,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import staged, with_ids, words
+from ledgerline.llm.text import let, staged, with_ids, words
 
 #: Labeller -> SQL over the measurements: true votes good, false votes bad, null abstains.
 LABELLERS = {
     "length": "case when n_words < 3 then false when n_words >= 100 then true end",
     "symbols": "case when 10 * n_symbols > n_words then false when 50 * n_symbols < n_words then true end",
     "variety": "case when n_words < 20 then null when 4 * n_distinct < n_words then false when 2 * n_distinct > n_words then true end",
+    "stutter": "case when n_words < 20 then null when 10 * n_stuttered > n_words then false when 50 * n_stuttered < n_words then true end",
     "capitals": "case when 2 * n_capitals > n_letters then false when 10 * n_capitals < n_letters then true end",
+    "letters": "case when n_words < 3 then null when 5 * n_lettered < 4 * n_words then false when 20 * n_lettered > 19 * n_words then true end",
+    "marked_words": "case when n_words < 3 then null when 10 * n_marked > n_words then false when 50 * n_marked < n_words then true end",
     "sentences": "case when n_words < 20 then null when 200 * n_ends < n_words then false when 50 * n_ends > n_words then true end",
 }
 SAMPLE = 5_000
-FEATURES = 1 << 14
+FEATURES = 1 << 16
 States = dict[str, dict[bool | None, float]]
 
 
@@ -45,6 +49,9 @@ def votes(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("words").alias("n_words"), F.size(F.array_distinct("words")).alias("n_distinct"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_capitals"),
+        F.size(F.filter("words", lambda word: word.rlike(r"\p{L}"))).alias("n_lettered"),
+        F.size(F.filter(F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next")), lambda pair: pair["words"] == pair["next"])).alias("n_stuttered"),
+        F.size(F.filter("words", lambda word: word.rlike(r"[^\p{L}\p{M}\p{N}]{3}|^[^\p{L}\p{M}\p{N}]+$"))).alias("n_marked"),
         F.length(F.array_join("words", "")).alias("n_letters"),
         F.regexp_count("text", F.lit(r"[.?]")).alias("n_ends"))
     return measured.select("doc_id", *[F.expr(rule).alias(name) for name, rule in LABELLERS.items()])
@@ -84,7 +91,8 @@ def weak_label(prior: float, weights: States) -> Column:
 
 def shapes(docs: DataFrame, features: int) -> DataFrame:
     """doc_id and the hashed set of word shapes."""
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"(?<!\S)(\S+)(?:\s+\1(?!\S))+", "=")
+    text = F.array_join(let(words(F.col("text")), lambda said: F.transform(said, lambda word, i: F.when(
+        (word == F.get(said, i - 1)) | (word == F.get(said, i + 1)), "=").otherwise(word))), " ")
     for letters, mark in ((r"\p{Lu}+", "A"), (r"[\p{L}&&[^\p{Lu}]]+", "a"), (r"\p{N}+", "0")):
         text = F.regexp_replace(text, letters, mark)
     split = docs.select("doc_id", F.array_distinct(words(text)).alias("shapes"))
@@ -94,12 +102,14 @@ def shapes(docs: DataFrame, features: int) -> DataFrame:
 def fit_scorer(docs: DataFrame, labels: DataFrame, sample: int, features: int) -> LogisticRegressionModel | None:
     """A linear scorer fitted on the ``sample`` documents that come first by the hash of their id."""
     chosen = staged(labels.where("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(sample)
-                    .select("doc_id", (F.col("weak_label") > 0.5).cast("double").alias("label")), "weak-labels")
-    if chosen.select("label").distinct().count() < 2:
+                    .select("doc_id", "weak_label"), "weak-labels")
+    if chosen.select(F.col("weak_label") > 0.5).distinct().count() < 2:
         return None
     texts = with_ids(docs.select("doc_id", "text"), chosen)
-    training = staged(shapes(texts, features).select("doc_id", "features").join(chosen, "doc_id"), "training-set")
-    return LogisticRegression(maxIter=20, regParam=0.001).fit(training)
+    both = F.inline(F.array(F.struct(F.lit(1.0).alias("label"), F.col("weak_label").alias("weight")),
+                            F.struct(F.lit(0.0).alias("label"), (1 - F.col("weak_label")).alias("weight"))))
+    training = staged(shapes(texts, features).join(chosen, "doc_id").select("features", both), "training-set")
+    return LogisticRegression(maxIter=20, regParam=0.001, weightCol="weight").fit(training)
 
 
 def classify(docs: DataFrame, sample: int = SAMPLE, features: int = FEATURES) -> DataFrame:
