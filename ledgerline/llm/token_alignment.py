@@ -17,6 +17,7 @@ treated one by one, so missing and repeated ids do no harm.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 from collections.abc import Iterator
@@ -101,18 +102,31 @@ def tokenizers(a: bytes, b: bytes) -> tuple[ByteTokenizer, PieceTokenizer]:
 
 
 class Vocabularies:
-    """The files of both tokenizers, sent to the tasks once and loaded by each Python worker once."""
+    """The files of both tokenizers and the bytes of each token, sent to the tasks once.
+
+    A Python worker loads the tokenizers once and drops them when it goes on to align tokens,
+    which takes the lengths alone.
+    """
 
     def __init__(self, docs: DataFrame, a_path: str, b_path: str):
         contents = []
         for path in (a_path, b_path):
             with open(path, "rb") as file:
                 contents.append(file.read())
-        self.contents = docs.sparkSession.sparkContext.broadcast(tuple(contents))
+        context = docs.sparkSession.sparkContext
+        self.contents = context.broadcast(tuple(contents))
+        self.sizes = context.broadcast([np.array([len(token) for token in tokenizer.bytes]) for tokenizer in tokenizers(*contents)])
+        tokenizers.cache_clear()
 
     def load(self) -> tuple[ByteTokenizer, PieceTokenizer]:
         return tokenizers(*self.contents.value)
 
+    def lengths(self) -> list[np.ndarray]:
+        tokenizers.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        return self.sizes.value
+
 
 def tokenized(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """doc_id and the ids of A and B, both empty where a text has no tokens."""
@@ -178,7 +192,7 @@ def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def alignments(batches: Iterator[pa.RecordBatch], vocabularies: Vocabularies) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
     """Batches of ``tokenized`` rows, each with its alignment."""
-    lengths = [np.array([len(token) for token in tokenizer.bytes]) for tokenizer in vocabularies.load()]
+    lengths = vocabularies.lengths()
     for batch in sized_batches(batches, lambda rows: pc.list_value_length(rows.column("a")), 1 << 17):
         yield batch, align(batch, *lengths)
 
