@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_NOW
 from ledgerline.functions.parsing import file_name
 from ledgerline.operators import maintenance
-from ledgerline.operators.joins import bounded_broadcast
-from ledgerline.operators.quality import file_quality_scores
+from ledgerline.operators.joins import join_small
+from ledgerline.operators.quality import score_counted_files, surviving_line_counts
 from ledgerline.plans.loads import LOAD_COLUMNS, LOADED_SCHEMA, _earliest_per_key, load_candidates, publish_loaded
 from ledgerline.schemas import RAW_FILE_SCHEMA
 from ledgerline.sources import commits
@@ -29,24 +29,25 @@ from ledgerline.sources.tables import Warehouse
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                 null_value: str = "") -> DataFrame:
-    """Lines of the daily files under ``path`` as a stream, with their source file."""
+    """Lines of the daily files under ``path`` as a stream, with the path of their file (``_file``)."""
     reader = (spark.readStream.schema(RAW_FILE_SCHEMA).options(**DAILY_FILE_OPTIONS)
               .option("nullValue", null_value).option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A copy of a daily file is its path up to the file name: the file itself, or the
-    # folder of that name when the file is stored as several parts.
-    copy = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*transactions_[0-9]{4}-[0-9]{2}-[0-9]{2}_[^/]*\.csv)", 1)
-    return (reader.csv(path).withColumn("_path", copy)
-            .withColumn("source_file", file_name(F.col("_metadata.file_path"))))
+    return reader.csv(path).withColumn("_file", F.col("_metadata.file_path"))
 
 
 def one_copy_per_file(batch: DataFrame) -> DataFrame:
-    """Lines of one copy of each daily file: when a file name arrives under several
-    paths in a micro-batch, only the lines of its first path are kept. The list of
-    first paths (one row per file) is broadcast, so a large file is never shuffled."""
-    first = batch.groupBy("source_file").agg(F.min("_path").alias("_path"))
-    return batch.join(bounded_broadcast(first), ["source_file", "_path"], "left_semi").drop("_path")
+    """The rows of one copy of each daily file, with its name as ``source_file``: when a file
+    name arrives under several paths in a micro-batch, only the rows of its first path are
+    kept. The list of files is broadcast, so a large file is never shuffled."""
+    # A copy of a daily file is its path up to the file name: the file itself, or the
+    # folder of that name when the file is stored as several parts.
+    copy = F.regexp_extract("_file", r"^(.*transactions_[0-9]{4}-[0-9]{2}-[0-9]{2}_[^/]*\.csv)", 1)
+    files = batch.select("_file").distinct().select("_file", file_name(F.col("_file")).alias("source_file"), copy.alias("_path"))
+    first = F.min("_path").over(Window.partitionBy("source_file"))
+    chosen = files.withColumn("_first", first).where("_path = _first").select("_file", "source_file")
+    return join_small(batch, chosen, "_file").drop("_file")
 
 
 def _key(batch_id: int) -> str:
@@ -104,11 +105,13 @@ def stream_file_quality(spark: SparkSession, files_path: str, state_dir: str,
     """Score each arriving file once: a file's lines all arrive in one micro-batch, so
     its score is final then; a file name seen in an earlier batch is not scored again."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        scored = file_quality_scores(one_copy_per_file(batch))
+        counts = surviving_line_counts(batch, "_file").persist()
+        scored = score_counted_files(one_copy_per_file(counts))
         earlier = _earlier(spark, state_dir, "scores", batch_id)
         if earlier is not None:
             scored = scored.join(earlier.select("source_file"), "source_file", "left_anti")
         _write_batch(spark, scored, state_dir, "scores", batch_id)
+        counts.unpersist()
 
     _run(file_stream(spark, files_path, max_files_per_trigger, null_value), apply, f"{state_dir}/checkpoint",
          trigger_available_now)

@@ -50,3 +50,14 @@ def test_daily_load_reads_the_run_dates_files(spark, folder, small_dir):
     got = loads.daily_load_job(spark, small_dir, ds=date(2025, 1, 2), files_dir=folder).collect()
     assert sorted((r.bank_id, r.transaction_date, r.total_volume, r.data_quality_score) for r in got) == [
         ("TESTBANK", date(2024, 12, 30), 7, 100), ("TESTBANK", date(2025, 1, 2), 3.25, 100)]
+
+
+def test_daily_files_are_compressed_and_read_back_whole(spark, tmp_path):
+    from ledgerline.schemas import RAW_COLUMNS
+    line = ("T1", " B1", "C\n1", "DEPOSIT", "1.50", "2025-01-01", "made up for this test", "", "transactions_2025-01-01_0000.csv")
+    lines = spark.createDataFrame([line] * 500, ", ".join(f"{c} string" for c in (*RAW_COLUMNS, "source_file")))
+    folder = files.write_daily_files(lines, str(tmp_path / "in"), "\\N")
+    written = list((tmp_path / "in").glob("source_file=*/part-*"))
+    assert len(written) == 1 and written[0].stat().st_size < 5_000
+    back = files.read_daily_files(spark, files.daily_file_glob(folder), "\\N")
+    assert [tuple(r) for r in back.select(*lines.columns).collect()] == [line] * 500
