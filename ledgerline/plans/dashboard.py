@@ -63,7 +63,7 @@ def customer_retention(spark: SparkSession, warehouse_dir: str, now: datetime =
     Repeated transactions do not change which customers were active on a day, so the clean
     rows are used as they are.
     """
-    return dash.customer_retention(TransactionBatch.from_warehouse(spark, warehouse_dir, now, stage=False).clean)
+    return dash.customer_retention(TransactionBatch.from_warehouse(spark, warehouse_dir, now).clean)
 
 
 def customer_analysis(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -97,7 +97,7 @@ def build_datasets_from(spark: SparkSession, wh: Warehouse, now: datetime = DEFA
     daily, profiles, parameters = (wh.table("daily_bank_aggregates"), wh.table("bank_profiles"),
                                    wh.table("bank_parameters"))
     fact = dash.dashboard_fact(daily, profiles, parameters).persist(StorageLevel.MEMORY_AND_DISK)
-    retention = dash.customer_retention(TransactionBatch(spark, wh.table("raw_transactions"), now, stage=False).clean)
+    retention = dash.customer_retention(TransactionBatch(spark, wh.table("raw_transactions"), now).clean)
     return {
         "daily_transactions": fact,
         "anomaly_analysis": dash.anomaly_analysis(fact),

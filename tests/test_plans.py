@@ -64,3 +64,30 @@ def test_join_beyond_the_broadcast_bound_still_joins(spark):
     assert "BroadcastHashJoin" in plan_text(broadcast)
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
     assert shuffled.count() == 1000
+
+
+def test_deduplication_sorts_rows_once_and_after_dealing_them_out(spark):
+    from ledgerline.operators import cleaning
+    b = batch.TransactionBatch.from_warehouse(spark, data_dir("sf0.01"))
+    text = plan_text(cleaning.deduplicate(b.clean, rows=10_000_000))
+    tree = text[:text.index("\n\n")]
+    assert tree.count("Sort (") == 1
+    assert tree.index("Sort (") < tree.index("Exchange (")
+    assert "REPARTITION_BY_NUM" in text  # more partitions than the session's eight
+
+
+def test_checks_use_the_parsed_amount(spark):
+    from ledgerline.config import DEFAULT_NOW
+    from ledgerline.operators import cleaning
+    raw = spark.createDataFrame([], "bank_id string, customer_id string, amount string, transaction_date string")
+    text = plan_text(cleaning.tag_rejections(raw, DEFAULT_NOW))
+    assert "isnull(_amount" in text and "isnull(_ts" in text
+
+
+def test_a_batch_does_not_write_its_lines_again(spark):
+    from pathlib import Path
+    from ledgerline.session import shared_dir
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("staged-*"))
+    batch.quality_report(spark, data_dir("sf0.001")).collect()
+    assert set(folder.glob("staged-*")) == before
