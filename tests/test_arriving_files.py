@@ -9,10 +9,11 @@ from tests.conftest import data_dir
 
 
 def warehouse_with(spark, raw):
-    """A warehouse folder with the given raw lines and the stored fact table."""
+    """A warehouse folder with the given raw lines, the stored fact table and its quality log."""
     folder = run_folder(spark, "test-warehouse")
     raw.write.parquet(f"{folder}/raw_transactions.parquet")
-    stored_table(spark, data_dir("odd"), "daily_bank_aggregates").write.parquet(f"{folder}/daily_bank_aggregates.parquet")
+    for name in ("daily_bank_aggregates", "data_quality_log"):
+        stored_table(spark, data_dir("odd"), name).write.parquet(f"{folder}/{name}.parquet")
     return folder
 
 
