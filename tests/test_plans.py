@@ -91,3 +91,15 @@ def test_a_batch_does_not_write_its_lines_again(spark):
     before = set(folder.glob("staged-*"))
     batch.quality_report(spark, data_dir("sf0.001")).collect()
     assert set(folder.glob("staged-*")) == before
+
+
+def test_cleaning_parses_each_field_once(spark):
+    b = batch.TransactionBatch.from_warehouse(spark, data_dir("sf0.001"))
+    text = b.clean._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("as decimal(38,18)") == 1
+    assert text.count("as timestamp_ntz") == 1
+
+
+def test_bank_day_measures_do_not_multiply_rows_to_count_distinct_values(spark):
+    b = batch.TransactionBatch.from_warehouse(spark, data_dir("sf0.001"), columns=batch.aggregates.DAILY_INPUT)
+    assert "Expand" not in b.daily._jdf.queryExecution().optimizedPlan().toString()
