@@ -103,3 +103,13 @@ def test_cleaning_parses_each_field_once(spark):
 def test_bank_day_measures_do_not_multiply_rows_to_count_distinct_values(spark):
     b = batch.TransactionBatch.from_warehouse(spark, data_dir("sf0.001"), columns=batch.aggregates.DAILY_INPUT)
     assert "Expand" not in b.daily._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_without_a_run_date_keep_their_customer_count(spark):
+    from ledgerline.config import DEFAULT_NOW
+    from ledgerline.plans.loads import load_candidates
+    lines = spark.createDataFrame(  # made up for the test
+        [("B1", c, "PAYMENT", "5.00", "2025-03-01", "unnamed.csv") for c in ("C1", "C2", "C2")],
+        "bank_id string, customer_id string, transaction_type string, amount string, transaction_date string, source_file string")
+    row = load_candidates(lines, DEFAULT_NOW).first()
+    assert (row["run_date"], row["transaction_count"], row["unique_customers"]) == (None, 3, 2)
