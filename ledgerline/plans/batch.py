@@ -219,7 +219,7 @@ def quality_report(spark: SparkSession, warehouse_dir: str, now: datetime = DEFA
                    output_dir: str | None = None,
                    config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The one-row quality report of the raw table as one batch, also written as JSON."""
-    report = _batch(spark, warehouse_dir, now, config=config).report
+    report = _batch(spark, warehouse_dir, now, config=config, columns=("bank_id", "amount")).report
     files.write_json_rows(report, f"{output_dir or run_folder(spark, 'report')}/quality_report.json")
     return report
 

@@ -100,6 +100,17 @@ def test_cleaning_parses_each_field_once(spark):
     assert text.count("as timestamp_ntz") == 1
 
 
+def test_deduplication_for_some_columns_carries_only_what_decides_them(spark):
+    from ledgerline.operators import cleaning
+    clean = batch.TransactionBatch.from_warehouse(spark, data_dir("sf0.01")).clean
+    whole = cleaning.deduplicate(clean)
+    for columns in (("bank_id", "amount"), batch.TYPE_COLUMNS, ("bank_id", "amount", "source_file")):
+        narrow = cleaning.deduplicate(clean, columns=columns)
+        assert narrow.exceptAll(whole.select(*columns)).isEmpty() and whole.select(*columns).exceptAll(narrow).isEmpty()
+        assert "No description" not in plan_text(narrow)
+    assert "Sort (" not in plan_text(cleaning.deduplicate(clean, columns=("bank_id", "amount")))
+
+
 def test_bank_day_measures_do_not_multiply_rows_to_count_distinct_values(spark):
     b = batch.TransactionBatch.from_warehouse(spark, data_dir("sf0.001"), columns=batch.aggregates.DAILY_INPUT)
     assert "Expand" not in b.daily._jdf.queryExecution().optimizedPlan().toString()
