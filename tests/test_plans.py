@@ -111,6 +111,13 @@ def test_deduplication_for_some_columns_carries_only_what_decides_them(spark):
     assert "Sort (" not in plan_text(cleaning.deduplicate(clean, columns=("bank_id", "amount")))
 
 
+def test_rows_too_many_for_a_task_stay_dealt_out(spark):
+    from ledgerline.session import by_key
+    rows = spark.range(10)
+    assert "REPARTITION_BY_NUM" not in plan_text(by_key(rows, "id", rows=500_000))
+    assert "REPARTITION_BY_NUM" in plan_text(by_key(rows, "id", rows=500_001))
+
+
 def test_bank_day_measures_do_not_multiply_rows_to_count_distinct_values(spark):
     b = batch.TransactionBatch.from_warehouse(spark, data_dir("sf0.001"), columns=batch.aggregates.DAILY_INPUT)
     assert "Expand" not in b.daily._jdf.queryExecution().optimizedPlan().toString()
