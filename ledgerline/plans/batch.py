@@ -249,7 +249,7 @@ def process_transactions(spark: SparkSession, warehouse_dir: str, now: datetime
 def type_breakdown(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
                    config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Count and volume per bank, day and transaction type of the processed batch."""
-    return _batch(spark, warehouse_dir, now, config=config).type_breakdown()
+    return _batch(spark, warehouse_dir, now, config=config, columns=TYPE_COLUMNS).type_breakdown()
 
 
 def bank_day_type_volumes(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
