@@ -255,7 +255,7 @@ def type_breakdown(spark: SparkSession, warehouse_dir: str, now: datetime = DEFA
 def bank_day_type_volumes(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
                           config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Measured volume per transaction type and bank-day of the processed batch."""
-    return aggregates.measured_type_volumes(_batch(spark, warehouse_dir, now, config=config).normal)
+    return aggregates.measured_type_volumes(_batch(spark, warehouse_dir, now, config=config, columns=TYPE_COLUMNS).normal)
 
 
 def approx_daily_aggregates(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
