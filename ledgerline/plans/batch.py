@@ -261,7 +261,7 @@ def bank_day_type_volumes(spark: SparkSession, warehouse_dir: str, now: datetime
 def approx_daily_aggregates(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
                             config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bank-day aggregates with sketch-based median and distinct customers."""
-    return _batch(spark, warehouse_dir, now, config=config).approx_daily()
+    return _batch(spark, warehouse_dir, now, config=config, columns=cleaning.DEDUP_KEY).approx_daily()
 
 
 def _funnel_sql() -> str:
