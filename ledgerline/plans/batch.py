@@ -227,7 +227,8 @@ def quality_report(spark: SparkSession, warehouse_dir: str, now: datetime = DEFA
 def cleaning_funnel(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
                     config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines surviving each processing stage, per source file."""
-    return _batch(spark, warehouse_dir, now, config=config).cleaning_funnel()
+    return _batch(spark, warehouse_dir, now, config=config,
+                  columns=("bank_id", "amount", "source_file")).cleaning_funnel()
 
 
 def file_quality_scores(spark: SparkSession, warehouse_dir: str) -> DataFrame:
