@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_AS_OF, DEFAULT_NOW
 from ledgerline.functions.parsing import breakdown_text, ntz_literal
-from ledgerline.operators import anomalies, maintenance, monthly
+from ledgerline.operators import aggregates, anomalies, maintenance, monthly
 from ledgerline.plans.batch import TransactionBatch
 from ledgerline.plans.warehouse import in_summary_month
 from ledgerline.session import run_folder
@@ -35,7 +35,7 @@ def restate_period(spark: SparkSession, warehouse_dir: str, start: date = date(2
         return spark.read.parquet(f"{folder}/{name}")
 
     stored, log = wh.table("daily_bank_aggregates"), wh.table("data_quality_log")
-    batch = TransactionBatch(spark, wh.table("raw_transactions"), now)
+    batch = TransactionBatch(spark, wh.table("raw_transactions"), now, columns=aggregates.DAILY_INPUT)
     figures = batch.daily.where(day.between(F.lit(start), F.lit(end))).withColumn(
         "transaction_type_breakdown", breakdown_text(F.col("transaction_type_breakdown")))
     ids = stored.groupBy(*key).agg(F.min("id").alias("stored_id"), F.lit(True).alias("was_stored"))
