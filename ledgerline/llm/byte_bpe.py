@@ -1,13 +1,16 @@
-"""Byte-level BPE encoding with a lazily determinised transducer, and streaming decoding.
+"""Byte-level BPE encoding with a transducer, and streaming decoding.
 
 The byte pair encoding of a text's beginning has one last token at every byte position, and
 whether a token may follow another depends on these two alone: it may if encoding their
 joined bytes gives the two back. The transducer reads bytes, writes the last token at each,
 and keeps a head for every position from which some vocabulary entry could still reach beyond
-the bytes read. Walking back from token to token gives the encoding. After ``LOOKAHEAD`` bytes,
-or when the match ends, the tokens on which the ways back from all heads agree are final and
-are emitted. States and transitions are made the first time they are met; a state is its heads
-alone, so words with different beginnings share their states.
+the bytes read. Walking back from token to token gives the encoding.
+
+The different matches of many texts are read side by side (:class:`SideBySide`). Long matches
+are read one by one (:class:`Transducer`): after ``LOOKAHEAD`` bytes, or when the match ends,
+the tokens on which the ways back from all heads agree are final and are emitted. Here states
+and transitions are made the first time they are met; a state is its heads alone, so matches
+with different beginnings share their states.
 
 A text is first cut by the vocabulary's split pattern and each match is encoded by itself;
 a match that is a vocabulary entry is that one token. Null texts have no tokens, and
@@ -20,17 +23,18 @@ import base64
 import codecs
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import small_batches
+from ledgerline.llm.text import sized_batches, small_batches
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PIECES = regex.compile(PATTERN).findall
 
 
 def load_ranks(path: str) -> bytes:
@@ -147,26 +151,118 @@ def merged(piece: bytes, ranks: dict[bytes, int], parts_left: int = 1) -> list[b
     return parts
 
 
-@lru_cache(2)
-def encoder(content: bytes):
-    """Text to ids. Kept by each Python worker, with the ids of its most used words."""
-    transducer = Transducer(parse_ranks(content))
-    matches = regex.compile(PATTERN).findall
+class SideBySide:
+    """Runs the transducer over many different matches at once, byte by byte.
+
+    The rows of its tables are the nodes of the tree of all vocabulary entries, and the merges.
+    All matches read their next byte together, so a byte costs a few array operations for all
+    of them. Built once and sent to every task.
+    """
 
-    def ids_of(part: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(transducer.encode(piece.encode()) for piece in matches(part)))
+    LONGEST = 256  # bytes; the few longer matches are read one by one
+
+    def __init__(self, content: bytes):
+        self.content = content
+        ranks = parse_ranks(content)
+        self.size = max(ranks.values()) + 1
+        # In this order a node's place is also that of the edge to it.
+        nodes = sorted({token[:k] for token in ranks for k in range(1, len(token) + 1)}, key=lambda node: (len(node), node))
+        numbers = {node: i for i, node in enumerate([b"", *nodes])}
+        edges = [256 * numbers[node[:-1]] + node[-1] for node in nodes]
+        self.edges = np.array([*edges, 2 ** 31 - 1], np.int32)
+        self.token = np.array([-1, *(ranks.get(node, -1) for node in nodes)], np.int32)
+        self.goes_on = np.zeros(len(numbers), bool)
+        self.goes_on[self.edges[:-1] // 256] = True
+        self.length = np.zeros(self.size, np.int32)
+        self.halves = np.full((2, self.size), -1, np.int32)
+        joined = []
+        for token, rank in ranks.items():
+            self.length[rank] = len(token)
+            if len(parts := merged(token, ranks, 2)) == 2:
+                self.halves[:, rank] = ranks[parts[0]], ranks[parts[1]]
+            joined += [(ranks[token[:k]] * self.size + ranks[token[k:]], rank) for k in range(1, len(token))
+                       if token[:k] in ranks and token[k:] in ranks]
+        self.made = np.where(self.halves[0] >= 0, np.arange(self.size, dtype=np.int32), np.int32(-1))
+        self.pairs, self.across = np.array(sorted(joined) + [(2 ** 63 - 1, 0)], np.int64).T.copy()
+
+    def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """:meth:`Transducer._may_follow` for arrays of tokens."""
+        may, at = np.ones(len(left), bool), np.arange(len(left))
+        undone = np.full(len(left), 4 * self.size, np.int64)
+        while len(at):
+            pair = left.astype(np.int64) * self.size + right
+            found = np.searchsorted(self.pairs, pair)
+            joins = (self.pairs[found] == pair) & (4 * self.across[found] + 1 < undone)
+            may[at[joins]] = False
+            rest = np.flatnonzero(~joins & (np.maximum(self.made[left], self.made[right]) >= 0))
+            at, left, right = at[rest], left[rest], right[rest]
+            of_left = self.made[left] > self.made[right]
+            undone = np.where(of_left, 4 * left, 4 * right + 2)
+            left, right = np.where(of_left, self.halves[1][left], left), np.where(of_left, right, self.halves[0][right])
+        return may
+
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The token ids of each match. The longest must come first."""
+        sizes = pc.binary_length(pieces).to_numpy()
+        data = np.frombuffer(b"".join(pieces.cast(pa.binary()).to_pylist()), np.uint8)
+        first = np.cumsum(sizes) - sizes
+        place = first + np.arange(len(sizes))  # of a match in ``last``, which has one more place for each
+        last = np.full(len(data) + len(sizes), -1, np.int32)
+        row, node, begin = (np.empty(0, np.int64) for _ in range(3))  # the heads
+        for read in range(sizes.max(initial=0)):
+            longer = np.searchsorted(-sizes, -read)  # so many matches have another byte
+            stay = row < longer
+            row = np.concatenate([row[stay], np.arange(longer)])
+            node = np.concatenate([node[stay], np.zeros(longer, np.int64)])
+            begin = np.concatenate([begin[stay], place[:longer] + read])
+            edge = (256 * node + data[first[row] + read]).astype(np.int32)
+            found = np.searchsorted(self.edges, edge)
+            alive = np.flatnonzero(self.edges[found] == edge)
+            row, node, begin = row[alive], found[alive] + 1, begin[alive]
+            token = self.token[node]
+            ends = np.flatnonzero(token >= 0)
+            before, token = last[begin[ends]], token[ends]
+            may = before < 0
+            inner = np.flatnonzero(~may)
+            may[inner] = self.may_follow(before[inner], token[inner])
+            # The heads stand with the longest first, which is to be written last.
+            last[(place[row[ends[may]]] + read + 1)[::-1]] = token[may][::-1]
+            on = np.flatnonzero(self.goes_on[node])
+            row, node, begin = row[on], node[on], begin[on]
+        if np.count_nonzero(last >= 0) < len(data):
+            raise ValueError("the vocabulary lacks a byte")
+        final, at = np.zeros(len(last), bool), place + sizes
+        while len(at := at[last[at] >= 0]):
+            final[at] = True
+            at = at - self.length[last[at]]
+        ends = np.cumsum(final)[place + sizes]
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(last[final]))
+
+    def encode_texts(self, texts: list[str | None]) -> pa.ListArray:
+        """The token ids of each text. Equal matches are encoded once."""
+        matches = [pa.array(PIECES(text or ""), pa.string()) for text in texts]
+        words = pa.concat_arrays([pa.array([], pa.string()), *matches]).dictionary_encode()
+        sizes = pc.binary_length(words.dictionary).to_numpy()
+        order = np.argsort(-sizes, kind="stable")
+        n_long = np.count_nonzero(sizes > self.LONGEST)
+        long = [transducer(self.content).encode(piece.encode()) for piece in words.dictionary.take(order[:n_long]).to_pylist()]
+        ids = pa.concat_arrays([pa.array(long, pa.list_(pa.int32())), self.encode(words.dictionary.take(order[n_long:]))])
+        where = np.empty(len(order), np.int64)
+        where[order] = np.arange(len(order))
+        found = ids.take(pa.array(where[words.indices.to_numpy()]))
+        ends = np.cumsum([0] + [len(pieces) for pieces in matches])
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(ends)), found.values)
 
-    known = lru_cache(1 << 17)(ids_of)
 
-    def to_ids(text: str) -> np.ndarray:
-        # Every match of the pattern ends before a single space, so the parts between
-        # spaces can be looked up whole. Longer runs of spaces are left to the pattern.
-        if "  " in text:
-            return np.array(ids_of(text), np.int32)
-        first, *others = text.split(" ")
-        return np.fromiter(chain(known(first), chain.from_iterable(known(" " + part) for part in others)), np.int32)
+@lru_cache(2)
+def transducer(content: bytes) -> Transducer:
+    return Transducer(parse_ranks(content))
 
-    return to_ids
+
+def encoder(content: bytes):
+    """Text to ids, for single texts."""
+    tables = SideBySide(content)
+    return lambda text: tables.encode_texts([text]).values.to_numpy()
 
 
 def stream_decode(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
@@ -194,16 +290,13 @@ def vocabulary(content: bytes) -> np.ndarray:
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """doc_id and ``tokens``, the ids of the whole text."""
-    content = docs.sparkSession.sparkContext.broadcast(load_ranks(ranks_path))
+    tables = docs.sparkSession.sparkContext.broadcast(SideBySide(load_ranks(ranks_path)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids = encoder(content.value)
-        for batch in small_batches(batches):
-            ids = [to_ids(text or "") for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([0] + [len(x) for x in ids]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+        for batch in sized_batches(batches, lambda b: pc.binary_length(b.column("text"))):
+            lists = tables.value.encode_texts(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "tokens"])
-        encoder.cache_clear()  # a worker lives on after its task, and what it learned takes much memory
+        transducer.cache_clear()  # a worker lives on after its task, and what it learned takes much memory
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, tokens array<int>")

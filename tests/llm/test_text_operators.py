@@ -170,6 +170,17 @@ def test_byte_bpe_equals_the_public_encoder_and_round_trips(docs):
         assert list(to_ids(text)) == public.encode_ordinary(text)
 
 
+def test_byte_bpe_reads_short_matches_side_by_side(monkeypatch):
+    content = byte_bpe.load_ranks(RANKS)
+    transducer, tables = byte_bpe.Transducer(byte_bpe.parse_ranks(content)), byte_bpe.SideBySide(content)
+    # Made-up words; the last two texts have matches too long to be read side by side.
+    texts = ["onthering theonth 12345 ...!?", None, "", "éàß 中文字漢  \n\t x\x00", "onthering " * 3, "ab" * 200, "中" * 90]
+    want = [[i for piece in byte_bpe.PIECES(text or "") for i in transducer.encode(piece.encode())] for text in texts]
+    assert tables.encode_texts(texts).to_pylist() == want
+    monkeypatch.setattr(byte_bpe.Transducer, "encode", lambda *_: pytest.fail("a short match was read by itself"))
+    assert tables.encode_texts(texts[:5]).to_pylist() == want[:5]
+
+
 def test_license_notices(spark):
     rows = [(1, "x " * 5000 + "Licensed under the Apache License, Version 2.0. y"), (2, "released UNDER the\nMIT license"), (3, "a license"), (4, None)]
     found = license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
