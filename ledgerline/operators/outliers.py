@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULT_CONFIG, ProcessingConfig
-from ledgerline.functions.parsing import ntz_literal
+from ledgerline.functions.parsing import ntz_literal, strip_space
 from ledgerline.operators.joins import join_small
 
 
@@ -18,15 +18,36 @@ def with_amount_zscore(rows: DataFrame, config: ProcessingConfig = DEFAULT_CONFI
     Statistics come from a per-bank aggregate joined back, never from a window over a
     whole bank, so a bank holding much of the data does not land in one task.
     """
-    stats = rows.groupBy("bank_id").agg(
+    return with_zscore_of(rows, bank_statistics(rows), config)
+
+
+def bank_statistics(rows: DataFrame) -> DataFrame:
+    """Mean and sample standard deviation of the amounts of each bank."""
+    return rows.groupBy("bank_id").agg(
         F.avg(F.col("amount").cast("double")).alias("_mean"),
         F.stddev_samp(F.col("amount").cast("double")).alias("_std"))
+
+
+def with_zscore_of(rows: DataFrame, stats: DataFrame, config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`with_amount_zscore` with statistics from :func:`bank_statistics`."""
     joined = join_small(rows, stats, "bank_id", "left", config.max_broadcast_rows)
     z = F.abs(F.col("amount").cast("double") - F.col("_mean")) / F.col("_std")
     zscore = F.when(F.col("_std").isNull() | (F.col("_std") == 0), F.lit(0.0)).otherwise(z)
     return joined.select(*rows.columns, zscore.alias("amount_zscore"))
 
 
+def lines_far_from_mean(lines: DataFrame, stats: DataFrame, config: ProcessingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Raw lines without those whose amount is surely within the threshold of their bank's mean.
+
+    A quick test ahead of parsing: it leaves a margin for rounding, and lines it cannot judge stay.
+    """
+    bank = stats.select(F.col("bank_id").alias("_bank"), "_mean", "_std")
+    within = (F.abs(F.col("amount").try_cast("double") - F.col("_mean"))
+              < F.col("_std") * F.lit(config.anomaly_threshold_std) - 1)
+    joined = join_small(lines.withColumn("_bank", strip_space(F.col("bank_id"))), bank, "_bank", "inner", config.max_broadcast_rows)
+    return joined.where(~F.coalesce(within, F.lit(False))).select(*lines.columns)
+
+
 def split_outliers(rows: DataFrame, now: datetime,
                    config: ProcessingConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
     """(normal rows, outliers) in one pass: outliers have z above the threshold and

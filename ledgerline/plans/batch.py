@@ -210,9 +210,21 @@ def deduplicate_transactions(spark: SparkSession, warehouse_dir: str, now: datet
 def amount_outliers(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,
                     threshold: float = DEFAULT_CONFIG.anomaly_threshold_std) -> DataFrame:
     """Deduplicated transactions more than ``threshold`` (default three) sample
-    deviations from their bank's mean."""
+    deviations from their bank's mean.
+
+    Repeats of a line share its bank and amount, so only the distinct keys are shuffled for
+    the statistics, and whole lines are parsed and shuffled only where they may be outliers.
+    """
     config = DEFAULT_CONFIG.with_(anomaly_threshold_std=threshold)
-    return TransactionBatch.from_warehouse(spark, warehouse_dir, now, config).outliers
+    batch = _batch(spark, warehouse_dir, now, config=config)
+    rows = batch.raw.count()
+    stats = outliers.bank_statistics(cleaning.deduplicate(batch.clean, rows=rows, columns=("bank_id", "amount")))
+    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = outliers.lines_far_from_mean(batch.raw, stats, config)
+    clean = cleaning.clean_transactions(lines, now, config)
+    _, far = outliers.split_scored(outliers.with_zscore_of(clean, stats, config), now, config)
+    # At most this share of a bank's amounts can lie so far from their mean.
+    return cleaning.deduplicate(far, rows=int(rows / max(threshold, 1) ** 2))
 
 
 def quality_report(spark: SparkSession, warehouse_dir: str, now: datetime = DEFAULT_NOW,

@@ -20,6 +20,19 @@ def test_outliers_match_sql(processed, folder):
     assert_same_rows(processed.outliers, duck_for(folder), outliers.AMOUNT_OUTLIERS_SQL)
 
 
+def test_outlier_job_matches_sql(spark, folder):
+    assert_same_rows(batch.amount_outliers(spark, folder), duck_for(folder), outliers.AMOUNT_OUTLIERS_SQL)
+
+
+def test_only_lines_near_their_banks_mean_are_dropped_before_parsing(spark):
+    # Made-up lines: bank A has mean 100 and deviation 10, bank B only one amount.
+    stats = spark.createDataFrame([("A", 100.0, 10.0), ("B", 5.0, None)], "bank_id string, _mean double, _std double")
+    lines = spark.createDataFrame([("A", "100"), ("A", "128.00"), (" A\t", "131.00 "), ("A", "69"), ("A", "x"), ("B", "5"), (None, "999")],
+                                  "bank_id string, amount string")
+    kept = outliers.lines_far_from_mean(lines, stats)
+    assert {r.amount for r in kept.collect()} == {"131.00 ", "69", "x", "5"} and kept.columns == lines.columns
+
+
 def test_quality_report_matches_sql(processed, folder):
     assert_same_rows(processed.report, duck_for(folder), quality.QUALITY_REPORT_SQL)
 
