@@ -154,9 +154,10 @@ def customer_retention(transactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("active_customers"),
         F.count_if("_new").cast("long").alias("new_customers"),
         F.count_if("_back").alias("_returned"))
-    previous = per_day.select("bank_id", F.date_add("transaction_date", 1).alias("transaction_date"),
-                              F.col("active_customers").alias("_prev_active"))
-    out = per_day.join(previous, ["bank_id", "transaction_date"], "left")
+    # A window over a bank's days; a join of the days with themselves would read all transactions twice.
+    days = Window.partitionBy("bank_id").orderBy("transaction_date")
+    follows = F.lag("transaction_date").over(days) == F.date_sub(F.col("transaction_date"), 1)
+    out = per_day.withColumn("_prev_active", F.when(follows, F.lag("active_customers").over(days)))
     rate = ratio_round(F.col("_returned") * 100, F.col("_prev_active"), 1, "half_even", 10).cast("double")
     return out.select("bank_id", "transaction_date", "active_customers", "new_customers",
                       rate.alias("customer_retention_rate"))

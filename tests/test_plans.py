@@ -48,6 +48,11 @@ def test_bank_statistics_are_broadcast(spark):
     assert "Window" not in text
 
 
+def test_customer_retention_reads_the_transactions_once(spark):
+    text = plan_text(dashboard.customer_retention(spark, data_dir("sf0.01")))
+    assert len([line for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line]) == 1
+
+
 def test_batch_outputs_run_without_python(spark):
     b = batch.TransactionBatch.from_warehouse(spark, data_dir("sf0.01"), stage=False)
     for df in (b.clean, b.deduplicated, b.daily, b.cleaning_funnel(), dashboard.dash.customer_retention(b.deduplicated)):
