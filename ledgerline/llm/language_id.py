@@ -23,14 +23,15 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import small_batches, staged, with_ids
+from ledgerline.llm.text import sized_batches, staged, with_ids
 
 DOCS_PER_LANGUAGE = 400
 WORD_CHARS = 60
@@ -54,7 +55,7 @@ def features(word: str) -> list[str]:
 def plain(word: str) -> str:
     """A word as the model sees it: lower case, no punctuation around; empty without letters."""
     word = word.strip(EDGES).lower()
-    return word if any(map(str.isalpha, word)) else ""
+    return word if word.isalpha() or any(map(str.isalpha, word)) else ""
 
 
 def summed(weights: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -64,52 +65,56 @@ def summed(weights: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 
 def forward_backward(emissions: np.ndarray, transitions: np.ndarray,
-                     lengths: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scaled forward and backward messages and scales of sequences (step, sequence, label).
+                     sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scaled forward and backward messages and scales of sequences, with a row for every step of each.
 
-    ``lengths``, in ascending order, are those of sequences that end before the last step.
-    Each gets its messages from its own steps only; after its end they are one.
+    The first steps of all sequences come first, then all second steps, and so on, longest sequence
+    first. ``sizes`` says how many sequences have each step, so a short one takes no more than its own rows.
     """
-    forward, backward = np.ones_like(emissions), np.ones_like(emissions)
-    scales = np.ones(emissions.shape[:2])
-    steps = np.arange(len(emissions))
-    ended = np.zeros(len(steps), np.int64) if lengths is None else np.searchsorted(lengths, steps, side="right")
-    for t, k in enumerate(ended):
-        state = (forward[t - 1, k:] @ transitions) * emissions[t, k:] if t else emissions[0, k:]
-        scales[t, k:] = state.sum(axis=1)
-        forward[t, k:] = state / scales[t, k:, None]
-    for t in range(len(emissions) - 2, -1, -1):
-        k = ended[t + 1]
-        backward[t, k:] = ((emissions[t + 1, k:] * backward[t + 1, k:]) @ transitions.T) / scales[t + 1, k:, None]
+    forward, backward, scales = np.empty_like(emissions), np.ones_like(emissions), np.empty((len(emissions), 1))
+    ends = np.cumsum(sizes).tolist()
+    steps = list(zip([0, *ends], ends))
+    before = None
+    for start, end in steps:
+        state = emissions[start:end] if before is None else (before[:end - start] @ transitions) * emissions[start:end]
+        scale = scales[start:end] = state.sum(axis=1, keepdims=True)
+        before = forward[start:end] = state / scale
+    back = transitions.T
+    for (at, _), (start, end) in zip(steps[-2::-1], steps[:0:-1]):
+        backward[at:at + end - start] = ((emissions[start:end] * backward[start:end]) @ back) / scales[start:end]
     return forward, backward, scales
 
 
+def feature_columns(marked: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The ``features`` of many words between ^ and $, one place after the other: which words have one there, and theirs."""
+    numbers = np.arange(len(marked))
+    yield numbers, marked
+    for ends in ((0, 3), (0, 4), (-3, None), (-4, None)):
+        yield numbers, pc.utf8_slice_codeunits(marked, *ends)
+    start = 1
+    while len(numbers):
+        longer = pc.greater(pc.utf8_length(marked), start + 3)
+        marked, numbers = marked.filter(longer), numbers[longer.to_numpy(zero_copy_only=False)]
+        yield numbers, pc.utf8_slice_codeunits(marked, start, start + 3)
+        start += 1
+
+
 class Tagger:
     """A fitted model: a weight row for every known feature, a last one of zeros, and the transitions."""
 
-    MAX_WORDS = 200_000
-
     def __init__(self, languages: list[str], known: dict[str, int], weights: np.ndarray, transitions: np.ndarray):
-        self.languages, self.known, self.weights, self.transitions = languages, known, weights, transitions
-        self.places: dict[str, int] = {}
-        self.scores = np.empty((0, len(languages) + 1))
-
-    def learn(self, tokens: set[str]) -> None:
-        """Score the words not met before, all at once; forget the others if there are too many."""
-        if len(self.places) > self.MAX_WORDS:
-            self.places, self.scores = {}, self.scores[:0]
-        new = [word for word in tokens if word not in self.places]
-        if not new:
-            return
-        nothing = [len(self.weights) - 1]
-        texts = list(map(plain, new))
-        found = [[row for row in map(self.known.get, features(text)) if row is not None] if text else nothing for text in texts]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) + 1
-        rows = np.fromiter(chain.from_iterable(chain.from_iterable(zip(found, repeat(nothing)))), np.int64, sizes.sum())
-        sums = summed(self.weights, rows, sizes)
-        scaled = np.exp(np.maximum(sums - sums.max(axis=1, keepdims=True), -50))
-        self.places.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
-        self.scores = np.concatenate([self.scores, np.column_stack([scaled, list(map(bool, texts))])])
+        self.languages, self.weights, self.transitions = languages, weights, transitions
+        self.known, self.rows = pa.array(list(known), pa.large_string()), np.array([*known.values(), len(weights) - 1])
+
+    def score(self, marked: pa.Array) -> np.ndarray:
+        """How likely each language is for each word between ^ and $, relative to the likeliest one."""
+        numbers, found = zip(*feature_columns(marked))
+        places = pc.index_in(pa.chunked_array(found), value_set=self.known).fill_null(len(self.known))
+        rows = np.split(self.rows[places.to_numpy()], np.cumsum(list(map(len, numbers)))[:-1])
+        sums = np.zeros((len(marked), len(self.languages)))
+        for own, column in zip(numbers, rows):
+            sums[own] += self.weights[column]
+        return np.exp(np.maximum(sums - sums.max(axis=1, keepdims=True), -50))
 
     def label(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language and its mean probability of each text."""
@@ -117,34 +122,41 @@ class Tagger:
 
     def label_words(self, texts: list[str | None]) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
         """Language, mean probability and runs (first word, number of words, language) of each text."""
-        n, found = len(self.languages), [("und", 0.0, [])] * len(texts)
-        split = [cut((text or "").split()) if n else [] for text in texts]
-        self.learn(set(chain.from_iterable(split)))
-        scored = []
-        for k, tokens in enumerate(split):
-            table = self.scores[np.fromiter(map(self.places.__getitem__, tokens), np.int64, len(tokens))]
-            if table[:, n:].any():
-                scored.append((k, table))
-        scored.sort(key=lambda item: len(item[1]))
-        while scored:  # longest texts first, with as many shorter ones as keep the block small
-            longest = len(scored[-1][1])
-            taken = scored[-max(1, min(250, 400_000 // longest)):]
-            del scored[-len(taken):]
-            block = np.ones((longest, len(taken), n + 1))
-            for column, (_, table) in enumerate(taken):
-                block[:len(table), column] = table
-                block[len(table):, column, n] = 0
-            forward, backward, _ = forward_backward(np.ascontiguousarray(block[:, :, :n]), self.transitions,
-                                                    np.array([len(table) for _, table in taken]))
-            chances = forward * backward
-            chances /= chances.sum(axis=2, keepdims=True)
-            means = (chances * block[:, :, n:]).sum(axis=0) / block[:, :, n].sum(axis=0)[:, None]
-            labels = chances.argmax(axis=2)
-            for column, ((k, table), mean) in enumerate(zip(taken, means)):
-                own = labels[:len(table), column]
-                starts = [0, *(np.flatnonzero(own[1:] != own[:-1]) + 1).tolist()]
-                runs = [(start, end - start, self.languages[own[start]]) for start, end in zip(starts, [*starts[1:], len(own)])]
-                found[k] = self.languages[int(mean.argmax())], float(min(1.0, mean.max())), runs
+        found = [("und", 0.0, [])] * len(texts)
+        split = [cut((text or "").split()) if self.languages else [] for text in texts]
+        # Each different word is cleaned once, and each different clean word is scored once.
+        words = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
+        cleaned = pa.array([f"^{plain(word)}$" for word in words.dictionary.to_numpy(zero_copy_only=False)],
+                           pa.large_string()).dictionary_encode()
+        rows = cleaned.indices.to_numpy()[words.indices.to_numpy()]
+        has_letters = pc.not_equal(cleaned.dictionary, "^$").to_numpy(zero_copy_only=False)
+        lengths = np.fromiter(map(len, split), np.int64, len(split))
+        numbers = np.repeat(np.arange(len(split)), lengths)
+        used = np.bincount(numbers, has_letters[rows], len(split)) > 0
+        kept, rows, lengths = np.flatnonzero(used), rows[used[numbers]], lengths[used]
+        if not len(kept):
+            return found
+        # The place of every word among the first, second, ... words of all texts, longest text first.
+        starts, ranks = np.cumsum(lengths) - lengths, np.empty_like(lengths)
+        ranks[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
+        steps = np.arange(len(rows)) - np.repeat(starts, lengths)
+        sizes = np.bincount(steps)
+        places = (np.cumsum(sizes) - sizes)[steps] + np.repeat(ranks, lengths)
+        emissions = np.empty((len(rows), len(self.languages)))
+        emissions[places] = self.score(cleaned.dictionary)[rows]
+        forward, backward, _ = forward_backward(emissions, self.transitions, sizes)
+        chances = (forward * backward)[places]
+        chances /= chances.sum(axis=1, keepdims=True)
+        labels = chances.argmax(axis=1)
+        lettered = has_letters[rows].astype(float)
+        means = np.add.reduceat(chances * lettered[:, None], starts) / np.add.reduceat(lettered, starts)[:, None]
+        changed = np.append(True, labels[1:] != labels[:-1])
+        changed[starts] = True
+        firsts = np.flatnonzero(changed)
+        runs = list(zip(steps[firsts].tolist(), np.diff(firsts, append=len(rows)).tolist(), [self.languages[x] for x in labels[firsts]]))
+        bounds = np.searchsorted(firsts, [*starts, len(rows)]).tolist()
+        for k, best, score, start, end in zip(kept.tolist(), means.argmax(axis=1), means.max(axis=1).tolist(), bounds, bounds[1:]):
+            found[k] = self.languages[best], min(1.0, score), runs[start:end]
         return found
 
 
@@ -184,11 +196,12 @@ def fit(samples: list[tuple[str, list[str]]], steps: int = 300, batch: int = 64,
         scores = summed(weights, rows, sizes).reshape(3 * span, batch, n)
         emissions = np.exp(np.maximum(scores - scores.max(axis=2, keepdims=True), -50))
         transitions = np.exp(moves)
-        forward, backward, scales = forward_backward(emissions, transitions)
+        forward, backward, scales = (x.reshape(3 * span, batch, -1) for x in forward_backward(
+            emissions.reshape(-1, n), transitions, np.full(3 * span, batch)))
         truth = np.eye(n)[labels]
         chances = forward * backward
         error = truth - chances / chances.sum(axis=2, keepdims=True)
-        expected = np.einsum("tbi,ij,tbj->ij", forward[:-1] / scales[1:, :, None], transitions, emissions[1:] * backward[1:])
+        expected = np.einsum("tbi,ij,tbj->ij", forward[:-1] / scales[1:], transitions, emissions[1:] * backward[1:])
         change = np.einsum("tbi,tbj->ij", truth[:-1], truth[1:]) - expected
         spread = np.repeat(error.reshape(-1, n), sizes, axis=0)
         gradient = np.stack([np.bincount(rows, spread[:, k], len(weights)) for k in range(n)], axis=1)
@@ -224,12 +237,13 @@ RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("lang
 
 def predict(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """doc_id, lang_pred, score and the runs (start, length, lang) of every document, counted in words from 0."""
-    model = docs.sparkSession.sparkContext.broadcast((tagger.languages, tagger.known, tagger.weights, tagger.transitions))
+    model = docs.sparkSession.sparkContext.broadcast(tagger)
+    # Each word takes a number for every language, so more languages mean shorter batches.
+    limit = (1 << 24) // max(4, len(tagger.languages))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Tagger(*model.value)
-        for batch in small_batches(batches):
-            found = own.label_words(batch.column("text").to_pylist())
+        for batch in sized_batches(batches, lambda batch: pc.binary_length(batch.column("text")), limit):
+            found = model.value.label_words(batch.column("text").to_pylist())
             runs = [[dict(zip(("start", "length", "lang"), r)) for r in x[2]] for x in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64()),

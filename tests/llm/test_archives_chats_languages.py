@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import chat_format, language_id, warc
@@ -60,6 +61,16 @@ def test_a_text_has_the_same_language_beside_longer_ones():
     assert [x[1] for x in beside] == pytest.approx([x[1] for x in alone], abs=1e-12)
 
 
+def test_texts_share_one_pass_and_each_different_word_is_scored_once(monkeypatch):
+    tagger = language_id.fit([("en", ["house", "garden"]), ("de", ["haus", "garten"])] * 2, steps=40)
+    passes, scored, one_pass, score = [], [], language_id.forward_backward, tagger.score
+    monkeypatch.setattr(language_id, "forward_backward", lambda *args: passes.append(1) or one_pass(*args))
+    monkeypatch.setattr(tagger, "score", lambda words: scored.extend(words.to_pylist()) or score(words), raising=False)
+    found = tagger.label(["house, House. " * k + "(garden)" for k in range(600)] + ["haus"])
+    assert [x[0] for x in found] == ["en"] * 600 + ["de"]
+    assert len(passes) == 1 and sorted(scored) == ["^garden$", "^haus$", "^house$"]
+
+
 def test_texts_without_spaces_count_to_their_end(spark):
     english, german = "thehouseandthegardenwithwater", "dashausundderhofmitwasser"
     tagger = language_id.fit([("en", [english * 40]), ("de", [german * 40])] * 2, steps=40)
@@ -85,3 +96,12 @@ def test_training_reads_whole_texts(spark):
 
 def test_every_inner_run_of_letters_counts():
     assert {"abc", "bcd", "cde", "def", "^abcdef$", "^ab", "ef$"} <= set(language_id.features("abcdef"))
+
+
+def test_features_of_many_words_are_those_of_each():
+    words = ["", "a", "ab", "abc", "abcd", "straße", "a^b$c", "日本語の文", "𝒳𝒴𝒵𝒳𝒴", "x" * 60]
+    found = [[] for _ in words]
+    for numbers, column in language_id.feature_columns(pa.array([f"^{word}$" for word in words], pa.large_string())):
+        for number, feature in zip(numbers, column.to_pylist(), strict=True):
+            found[number].append(feature)
+    assert found == [language_id.features(word) for word in words]
